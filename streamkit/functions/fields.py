@@ -53,8 +53,8 @@ def _typed(raw: Column, spec: FieldSpec) -> Column:
         return F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast("double")
     if spec.kind == "date":
         if spec.pattern is None:
-            return F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(raw, F.lit("yyyy-MM-dd")))
-        return F.try_to_date(raw, F.lit(spec.pattern))
+            return F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(raw, "yyyy-MM-dd"))
+        return F.try_to_date(raw, spec.pattern)
     if spec.kind == "epoch_millis":
         return epoch_millis_to_timestamp(strict_long(raw))
     raise ValueError(f"unknown field kind {spec.kind!r}")

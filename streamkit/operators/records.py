@@ -45,6 +45,7 @@ def parse_delimited(
     min_fields: int | None = None,
     required: Sequence[str] = (),
     skip_empty: bool = False,
+    valid_flag: str | None = None,
 ) -> DataFrame:
     """Split a text column on ``sep`` into typed fields.
 
@@ -52,7 +53,8 @@ def parse_delimited(
     every field named in ``required`` parsed to a non-null value; other lines
     are dropped and never stop the job.  ``skip_empty`` drops empty lines
     before parsing.  Fields beyond the specs are ignored and missing ones are
-    null.
+    null.  With ``valid_flag`` every line is kept and that boolean column
+    tells the valid ones.
     """
     rows = df.where(F.length(column) > 0) if skip_empty else df
     parsed = rows.select(*keep, *parse_fields(F.col(column), sep, list(specs)))
@@ -61,6 +63,8 @@ def parse_delimited(
         valid = valid & (F.col("_fields") >= min_fields)
     for name in required:
         valid = valid & F.col(name).isNotNull()
+    if valid_flag:
+        return parsed.withColumn(valid_flag, valid).drop("_fields")
     return parsed.where(valid).drop("_fields")
 
 

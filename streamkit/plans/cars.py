@@ -19,11 +19,11 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from streamkit.functions.text import unicode_upper
 from streamkit.operators.records import filter_above, filter_equal, filter_not_equal, parse_json_column
-from streamkit.plans.common import append_job, complete_job, read_table, stream_table
+from streamkit.plans.common import append_job, complete_job, publish_job, read_table, stream_table
 from streamkit.session import run_dir
 from streamkit.sinks.jdbc import JdbcKeyedStore, JdbcTable
 from streamkit.sinks.rows import KeyedChunkWriter, read_keyed_chunks
-from streamkit.sinks.topics import encode_messages, publish, read_landed_messages
+from streamkit.sinks.topics import encode_messages
 from streamkit.streaming.run import AVAILABLE_NOW, Trigger, run_foreach_batch
 
 # Declared schema of a car record, in field order.
@@ -227,7 +227,7 @@ def to_topic_keyed(spark: SparkSession, tables_dir: str, topic: str = "cars", bo
     """Publish each car with key ``upper(Name)`` and value ``Name``; return the messages."""
     parsed = car_stream(spark, tables_dir, keep=())
     messages = encode_messages(parsed, value=F.col("Name"), key=unicode_upper(F.col("Name")))
-    return _publish_and_read(spark, "cars-topic-keyed", messages, topic, bootstrap_servers)
+    return publish_job(spark, "cars-topic-keyed", messages, topic, bootstrap_servers)
 
 
 def to_topic_json(spark: SparkSession, tables_dir: str, topic: str = "cars", bootstrap_servers: str | None = None) -> DataFrame:
@@ -235,20 +235,4 @@ def to_topic_json(spark: SparkSession, tables_dir: str, topic: str = "cars", boo
     parsed = car_stream(spark, tables_dir, keep=())
     value = F.to_json(F.struct("Name", "Horsepower", "Origin"))
     messages = encode_messages(parsed, value=value, key=F.col("Name"))
-    return _publish_and_read(spark, "cars-topic-json", messages, topic, bootstrap_servers)
-
-
-def _publish_and_read(spark, name, messages, topic, bootstrap_servers, trigger: Trigger = AVAILABLE_NOW) -> DataFrame:
-    root = run_dir(spark, name)
-    landed = None if bootstrap_servers else f"{root}/topic"
-    query = publish(messages, topic, f"{root}/checkpoint", bootstrap_servers, landed, trigger)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    if bootstrap_servers:
-        published = (
-            spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic).load()
-        )
-        return published.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
-    return read_landed_messages(spark, landed)
+    return publish_job(spark, "cars-topic-json", messages, topic, bootstrap_servers)

@@ -24,11 +24,17 @@ from streamkit.operators.windows import (
     top_per_window,
     window_aggregate,
 )
-from streamkit.plans.common import append_job, complete_job, read_table, stream_table
+from streamkit.plans.common import (
+    append_job,
+    arrival_batched_stream,
+    complete_job,
+    per_batch_job,
+    read_table,
+    stream_table,
+)
 from streamkit.session import run_dir
-from streamkit.sinks.batches import batch_folders_handler
 from streamkit.sources.replay import BatchReplay, arrival_batches, attach_batch_ids
-from streamkit.streaming.run import AVAILABLE_NOW, Trigger, read_latest_snapshot, run_foreach_batch, start_append, start_complete
+from streamkit.streaming.run import AVAILABLE_NOW, Trigger, read_latest_snapshot, start_append, start_complete
 
 # Declared schema of a purchase record, and of a landed purchase row.
 PURCHASE_SCHEMA = StructType(
@@ -152,18 +158,9 @@ def running_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- batches ----
 
 
-def _batched_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The purchase stream with each row's arrival-hour batch (``batch_start``, ``batch_id``)."""
-    batches = arrival_batches(read_table(spark, tables_dir, "purchases"), "arrived_at", HOUR)
-    return attach_batch_ids(purchase_stream(spark, tables_dir), batches, "arrived_at", HOUR)
-
-
 def _per_batch_job(spark: SparkSession, tables_dir: str, name: str, transform) -> DataFrame:
-    root = run_dir(spark, name)
-    out = f"{root}/out"
-    handler = batch_folders_handler(out, transform, batch_col="batch_id")
-    run_foreach_batch(_batched_stream(spark, tables_dir), handler, f"{root}/checkpoint")
-    return spark.read.parquet(out)
+    batched = arrival_batched_stream(spark, tables_dir, "purchases", LANDED_PURCHASE_SCHEMA, HOUR)
+    return spark.read.parquet(per_batch_job(spark, name, batched, transform))
 
 
 def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 
 
 def write_batch_folders(df: DataFrame, out: str, batch_col: str, fmt: str = "parquet") -> None:
-    """Write ``df`` into one folder per value of ``batch_col``, replacing those folders."""
+    """Write ``df`` into one folder per value of ``batch_col``, replacing those folders.
+
+    Rows are range-partitioned by batch first, so each task writes a run of
+    whole batches and a micro-batch holding many batches does not write a
+    file per task and batch.  The second sort key (a hash of the row) lets a
+    batch holding a large share of the rows span several tasks.
+    """
+    clustered = df.repartitionByRange(F.col(batch_col), F.xxhash64(*[F.col(c) for c in df.columns]))
     (
-        df.write.mode("overwrite")
+        clustered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
         .format(fmt)

@@ -236,3 +236,73 @@ def to_topic_json(spark: SparkSession, tables_dir: str, topic: str = "cars", boo
     value = F.to_json(F.struct("Name", "Horsepower", "Origin"))
     messages = encode_messages(parsed, value=value, key=F.col("Name"))
     return publish_job(spark, "cars-topic-json", messages, topic, bootstrap_servers)
+
+
+# ----------------------------------------------------------- reference SQL ----
+# DuckDB statements over ``car_records`` stating what the jobs return.  The
+# parse keeps a field only when its JSON type fits (integers for BIGINT,
+# numbers for DOUBLE); a non-string value for a text field keeps its JSON text.
+
+
+def _text_field(name: str) -> str:
+    return (
+        f"CASE WHEN json_type(o, '$.{name}') = 'VARCHAR' THEN o ->> '$.{name}' "
+        f"WHEN json_type(o, '$.{name}') IN ('NULL') THEN NULL "
+        f"ELSE CAST(json_extract(o, '$.{name}') AS VARCHAR) END AS {name}"
+    )
+
+
+def _long_field(name: str) -> str:
+    return f"CASE WHEN json_type(o, '$.{name}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(o ->> '$.{name}' AS BIGINT) END AS {name}"
+
+
+def _double_field(name: str) -> str:
+    return (
+        f"CASE WHEN json_type(o, '$.{name}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+        f"THEN TRY_CAST(o ->> '$.{name}' AS DOUBLE) END AS {name}"
+    )
+
+
+_FIELD_SQL = {
+    "Name": _text_field, "Miles_per_Gallon": _double_field, "Cylinders": _long_field,
+    "Displacement": _double_field, "Horsepower": _long_field, "Weight_in_lbs": _long_field,
+    "Acceleration": _double_field, "Year": _text_field, "Origin": _text_field,
+}
+
+
+
+def parsed_cars_sql(source: str, keep: str) -> str:
+    """DuckDB statement parsing the ``json`` column of ``source``, keeping the ``keep`` columns."""
+    return (
+        f"SELECT {keep}, "
+        + ", ".join(_FIELD_SQL[f](f) for f in CAR_FIELDS)
+        + f" FROM (SELECT {keep}, CASE WHEN json_valid(json) AND json_type(json) = 'OBJECT' "
+        f"THEN json END AS o FROM ({source}))"
+    )
+
+
+PARSED_CARS_SQL = parsed_cars_sql("SELECT * FROM car_records", "record_id, arrived_at")
+_FIELDS = ", ".join(CAR_FIELDS)
+
+FEED_PARSE_SQL = f"SELECT record_id, {_FIELDS} FROM ({PARSED_CARS_SQL})"
+NAMES_SQL = f"SELECT Name FROM ({PARSED_CARS_SQL})"
+WEIGHTS_KG_SQL = (
+    f"SELECT Name, Year, Weight_in_lbs / 2.2 AS Weight_in_kg, "
+    f"ROUND(CAST(Weight_in_lbs AS DECIMAL(38, 10)) / 2.2, 6)::DECIMAL(27, 6) AS Weight_in_kg_2 FROM ({PARSED_CARS_SQL})"
+)
+NON_US_SQL = f"SELECT record_id, {_FIELDS} FROM ({PARSED_CARS_SQL}) WHERE Origin <> 'USA'"
+HORSEPOWER_SUMMARY_SQL = (
+    "SELECT AVG(Horsepower) AS average_hp, SUM(Horsepower)::BIGINT AS sum_hp, STDDEV_SAMP(Horsepower) AS stddev_hp, "
+    f"MIN(Horsepower) AS min_hp, MAX(Horsepower) AS max_hp FROM ({PARSED_CARS_SQL})"
+)
+COUNTS_BY_ORIGIN_SQL = f'SELECT Origin, COUNT(*) AS "count" FROM ({PARSED_CARS_SQL}) GROUP BY Origin'
+US_NAMES_REFERENCE_SQL = f"SELECT Name FROM ({PARSED_CARS_SQL}) WHERE Origin = 'USA'"
+POWERFUL_SQL = f"SELECT record_id, {_FIELDS} FROM ({PARSED_CARS_SQL}) WHERE COALESCE(Horsepower, 0) > 140"
+RUNNING_AVERAGE_HP_SQL = f"SELECT AVG(Horsepower) AS average_hp FROM ({PARSED_CARS_SQL})"
+RUNNING_COUNTS_BY_ORIGIN_SQL = f'SELECT Origin AS "key", COUNT(*) AS "count" FROM ({PARSED_CARS_SQL}) GROUP BY Origin'
+POWERFUL_COUNT_SQL = f'SELECT COUNT(*) AS "count" FROM ({PARSED_CARS_SQL}) WHERE COALESCE(Horsepower, 0) > 140'
+RELATIONAL_TABLE_SQL = f"SELECT {_FIELDS} FROM ({PARSED_CARS_SQL})"
+KEYED_UPSERT_SQL = (
+    "SELECT Name, arg_max_null(Horsepower, (epoch_us(arrived_at), record_id)) AS Horsepower "
+    f"FROM ({PARSED_CARS_SQL}) WHERE Name IS NOT NULL GROUP BY Name"
+)

@@ -73,3 +73,45 @@ def window_counts_complete(spark: SparkSession, tables_dir: str, window_seconds:
     events = parse_colours(stream_table(spark, tables_dir, "colour_events"))
     counts = window_aggregate(events, "created", window_seconds, [F.count(F.lit(1)).alias("count")], keys=["color"])
     return complete_job(spark, "colour-window-counts", counts)
+
+
+# ----------------------------------------------------------- reference SQL ----
+# DuckDB statements over ``colour_events``; times are epoch milliseconds.
+
+VALID_EVENTS_SQL = r"""
+SELECT event_no, batch_no, ms, color
+FROM (SELECT event_no, batch_no, len(f) AS n, f[2] AS color,
+             CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS ms
+      FROM (SELECT event_no, batch_no, string_split(line, ',') AS f FROM colour_events))
+WHERE n >= 2 AND ms IS NOT NULL
+"""
+_CLASSIFIED = f"""
+WITH e AS ({VALID_EVENTS_SQL}),
+     bm AS (SELECT batch_no, MAX(ms) AS m FROM e GROUP BY batch_no),
+     wm AS (SELECT batch_no, MAX(m) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2000 AS w
+            FROM bm),
+     c AS (SELECT e.*, e.ms // 2000 AS s, wm.w, (wm.w IS NOT NULL AND (e.ms // 2000 + 1) * 2000 <= wm.w) AS late
+           FROM e JOIN wm USING (batch_no)),
+     fin AS (SELECT MAX(ms) - 2000 AS f FROM e)
+"""
+
+EVENTS_PARSE_SQL = f"SELECT make_timestamp(ms * 1000) AS created, color FROM ({VALID_EVENTS_SQL})"
+WATERMARK_COUNTS_SQL = _CLASSIFIED + """
+SELECT make_timestamp(s * 2000000) AS "start", make_timestamp((s + 1) * 2000000) AS "end", color, COUNT(*) AS "count"
+FROM c, fin WHERE NOT late AND (s + 1) * 2000 <= fin.f GROUP BY s, color
+"""
+LATE_ROWS_SQL = _CLASSIFIED + """
+SELECT event_no, batch_no, make_timestamp(ms * 1000) AS created, color, make_timestamp(w * 1000) AS watermark
+FROM c WHERE late
+"""
+WATERMARK_AUDIT_SQL = _CLASSIFIED + """
+SELECT batch_no, COUNT(*) AS "rows", make_timestamp(MIN(ms) * 1000) AS min_created,
+       make_timestamp(MAX(ms) * 1000) AS max_created, AVG(ms) AS mean_created_ms,
+       make_timestamp(MAX(w) * 1000) AS watermark, SUM(late::INT)::BIGINT AS late_rows
+FROM c GROUP BY batch_no
+"""
+WINDOW_COUNTS_COMPLETE_SQL = f"""
+SELECT make_timestamp(ms // 2000 * 2000000) AS "start", make_timestamp((ms // 2000 + 1) * 2000000) AS "end", color,
+       COUNT(*) AS "count"
+FROM ({VALID_EVENTS_SQL}) GROUP BY ms // 2000, color
+"""

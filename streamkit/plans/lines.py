@@ -106,3 +106,35 @@ def upper_to_topic(spark: SparkSession, tables_dir: str, topic: str = "lines-upp
 def arrival_clock_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Characters per ten seconds with each line's arrival time as the clock."""
     return length_per_processing_window(spark, tables_dir, clock=F.col("arrived_at"))
+
+
+# ----------------------------------------------------------- reference SQL ----
+# DuckDB statements over ``socket_lines`` (and the text-lines topic for tokens).
+
+SHORT_LINES_SQL = "SELECT value FROM socket_lines WHERE length(value) <= 5"
+COUNT_RUNNING_SQL = "SELECT COUNT(*) AS lineCount FROM socket_lines"
+NUMERIC_SUM_SQL = r"""
+SELECT SUM(TRY_CAST(CASE WHEN regexp_full_match(value, '\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*')
+                         THEN regexp_extract(value, '^\s*([+-]?)', 1)
+                              || COALESCE(NULLIF(regexp_extract(value, '^\s*[+-]?([0-9]*)', 1), ''), '0') END
+                    AS INTEGER))::BIGINT AS agg_so_far
+FROM socket_lines
+"""
+VALUE_COUNTS_SQL = 'SELECT value AS name, COUNT(*) AS "count" FROM socket_lines GROUP BY value'
+TOKENS_SQL = """
+SELECT line_id, arrived_at, unnest(CASE WHEN length(value) > 0 AND length(rtrim(value, ' ')) = 0 THEN []::VARCHAR[]
+                                        ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+FROM socket_lines
+"""
+WORDS_SQL = f"SELECT word FROM ({TOKENS_SQL})"
+WORD_COUNTS_SQL = f'SELECT word, COUNT(*) AS "count" FROM ({TOKENS_SQL}) GROUP BY word'
+WORD_BATCHES_SQL = """
+SELECT batch_id, unnest(CASE WHEN length(value) > 0 AND length(rtrim(value, ' ')) = 0 THEN []::VARCHAR[]
+                             ELSE string_split(rtrim(value, ' '), ' ') END) AS word
+FROM (SELECT DENSE_RANK() OVER (ORDER BY epoch_us(arrived_at) // 3600000000) - 1 AS batch_id, value FROM socket_lines)
+"""
+PROCESSING_TIME_SQL = """
+SELECT make_timestamp(s * 10000000) AS "start", make_timestamp((s + 1) * 10000000) AS "end",
+       SUM(length(value))::BIGINT AS charCount
+FROM (SELECT epoch_us(arrived_at) // 10000000 AS s, value FROM socket_lines) GROUP BY s
+"""

@@ -122,3 +122,24 @@ def stream_stream_left(
     )
     with scoped_conf(spark, spark__sql__streaming__multipleWatermarkPolicy="max"):
         return append_job(spark, "players-bands-stream-stream-left", joined.select(*PLAYER_COLUMNS + BAND_COLUMNS))
+
+
+# ----------------------------------------------------------- reference SQL ----
+# DuckDB statements over ``guitar_players`` and ``bands`` stating the join results.
+
+_PLAYERS = "SELECT id AS player_id, name AS player_name, band, guitars FROM guitar_players"
+_BANDS = "SELECT id AS band_id, name AS band_name, hometown, year FROM bands"
+
+
+def _join_sql(how: str) -> str:
+    return f"SELECT p.*, b.* FROM ({_PLAYERS}) p {how} JOIN ({_BANDS}) b ON p.band = b.band_id"
+
+
+INNER_JOIN_SQL = _join_sql("INNER")
+LEFT_JOIN_SQL = _join_sql("LEFT")
+RIGHT_JOIN_SQL = _join_sql("RIGHT")
+FULL_JOIN_SQL = _join_sql("FULL")
+SEMI_JOIN_SQL = f"SELECT p.* FROM ({_PLAYERS}) p WHERE p.band IN (SELECT id FROM bands WHERE id IS NOT NULL)"
+ANTI_JOIN_SQL = (
+    f"SELECT p.* FROM ({_PLAYERS}) p WHERE p.band IS NULL OR p.band NOT IN (SELECT id FROM bands WHERE id IS NOT NULL)"
+)

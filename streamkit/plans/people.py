@@ -145,3 +145,40 @@ def json_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     written = spark.read.schema(StructType(PERSON_SCHEMA.fields + [StructField("batch_id", LongType())])).json(out)
     return written.select("batch_id", *PERSON_SCHEMA.fieldNames())
+
+
+# ----------------------------------------------------------- reference SQL ----
+# DuckDB statements over ``people_lines`` stating what the jobs return.
+
+VALID_PEOPLE_SQL = r"""
+SELECT line_id, arrived_at, id, firstName, middleName, lastName, gender, birthDate, ssn, salary
+FROM (SELECT line_id, arrived_at, len(f) AS n,
+             CASE WHEN regexp_full_match(f[1], '[+-]?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS id,
+             f[2] AS firstName, f[3] AS middleName, f[4] AS lastName, f[5] AS gender,
+             CASE WHEN regexp_full_match(f[6], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(f[6] AS DATE) END AS birthDate,
+             f[7] AS ssn,
+             CASE WHEN regexp_full_match(f[8], '[+-]?[0-9]+') THEN TRY_CAST(f[8] AS INTEGER) END AS salary
+      FROM (SELECT line_id, arrived_at, string_split(line, ':') AS f FROM people_lines))
+WHERE n >= 8 AND id IS NOT NULL AND birthDate IS NOT NULL AND salary IS NOT NULL
+"""
+_PERSON = "id, firstName, middleName, lastName, gender, birthDate, ssn, salary"
+_BATCH_ID = "DENSE_RANK() OVER (ORDER BY epoch_us(arrived_at) // 3600000000) - 1"
+
+PARSE_SQL = f"SELECT {_PERSON} FROM ({VALID_PEOPLE_SQL})"
+AGES_SQL = (
+    "SELECT firstName || ' ' || lastName AS name, CAST(date_sub('year', birthDate, DATE '2024-04-01') AS INTEGER) AS age "
+    f"FROM ({VALID_PEOPLE_SQL})"
+)
+SMALL_NAMES_SQL = f"SELECT firstName AS name FROM ({VALID_PEOPLE_SQL}) UNION ALL SELECT middleName FROM ({VALID_PEOPLE_SQL})"
+HIGH_INCOME_SQL = f"SELECT {_PERSON} FROM ({VALID_PEOPLE_SQL}) WHERE salary > 80000"
+BATCH_COUNTS_SQL = f"""
+WITH b AS (SELECT line_id, {_BATCH_ID} AS batch_id FROM people_lines)
+SELECT batch_id, COUNT(v.line_id) AS "count" FROM b LEFT JOIN ({VALID_PEOPLE_SQL}) v USING (line_id) GROUP BY batch_id
+"""
+_BATCHED_VALID = f"""
+SELECT b.batch_id, v.* FROM (SELECT line_id, {_BATCH_ID} AS batch_id FROM people_lines) b
+JOIN ({VALID_PEOPLE_SQL}) v USING (line_id)
+"""
+BATCH_NAME_COUNTS_SQL = f'SELECT batch_id, firstName, COUNT(*) AS "count" FROM ({_BATCHED_VALID}) GROUP BY 1, 2'
+BATCH_NAME_REDUCE_SQL = f"SELECT batch_id, firstName, COUNT(*) AS total FROM ({_BATCHED_VALID}) GROUP BY 1, 2"
+JSON_BATCHES_SQL = f"SELECT batch_id, {_PERSON} FROM ({_BATCHED_VALID})"

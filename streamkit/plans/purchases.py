@@ -273,3 +273,110 @@ def restart_resume(spark: SparkSession, tables_dir: str, stop_after_slices: int
     replay.run(start, slices=stop_after_slices)  # first run, then stop
     replay.run(start)  # restart on the same progress location
     return read_latest_snapshot(spark, out)
+
+
+# ----------------------------------------------------------- reference SQL ----
+# DuckDB statements over the ``purchases`` table that state what the jobs above
+# return; tests compare each job with its statement.  Times are epoch
+# microseconds floored to hours and days, so windows are UTC and epoch-aligned.
+
+_HOUR_US = "3600000000"
+_DAY_US = "86400000000"
+
+DAILY_TOTALS_SQL = f"""
+SELECT make_timestamp(d * {_DAY_US}) AS "start", make_timestamp((d + 1) * {_DAY_US}) AS "end",
+       SUM(quantity)::BIGINT AS totalQuantity
+FROM (SELECT epoch_us(time) // {_DAY_US} AS d, quantity FROM purchases WHERE time IS NOT NULL)
+GROUP BY d
+"""
+
+DAILY_ITEM_TOTALS_SQL = f"""
+SELECT make_timestamp(d * {_DAY_US}) AS "start", make_timestamp((d + 1) * {_DAY_US}) AS "end", item,
+       SUM(quantity)::BIGINT AS totalQuantity
+FROM (SELECT epoch_us(time) // {_DAY_US} AS d, item, quantity FROM purchases WHERE time IS NOT NULL)
+GROUP BY d, item
+"""
+
+SLIDING_DAY_TOTALS_SQL = f"""
+SELECT make_timestamp(s * {_HOUR_US}) AS "start", make_timestamp((s + 24) * {_HOUR_US}) AS "end",
+       SUM(quantity)::BIGINT AS totalQuantity
+FROM (SELECT epoch_us(time) // {_HOUR_US} - k AS s, quantity
+      FROM purchases, range(24) AS r(k) WHERE time IS NOT NULL)
+GROUP BY s
+"""
+
+SLIDING_ITEM_TOTALS_SQL = f"""
+SELECT make_timestamp(s * {_HOUR_US}) AS "start", make_timestamp((s + 24) * {_HOUR_US}) AS "end", item,
+       SUM(quantity)::BIGINT AS totalQuantity
+FROM (SELECT epoch_us(time) // {_HOUR_US} - k AS s, item, quantity
+      FROM purchases, range(24) AS r(k) WHERE time IS NOT NULL)
+GROUP BY s, item
+"""
+
+TOP_ITEM_PER_DAY_SQL = f"""
+WITH t AS ({DAILY_ITEM_TOTALS_SQL}),
+     m AS (SELECT "start", MAX(totalQuantity) AS best FROM t GROUP BY "start")
+SELECT t.* FROM t JOIN m ON t."start" = m."start" AND t.totalQuantity = m.best
+"""
+
+TOP_ITEM_SLIDING_SQL = f"""
+WITH t AS ({SLIDING_ITEM_TOTALS_SQL}),
+     m AS (SELECT "start", MAX(totalQuantity) AS best FROM t GROUP BY "start")
+SELECT t.* FROM t JOIN m ON t."start" = m."start" AND t.totalQuantity = m.best
+"""
+
+ITEM_RUNNING_TOTALS_SQL = "SELECT item, SUM(quantity)::BIGINT AS totalQuantity FROM purchases GROUP BY item"
+
+RUNNING_ITEM_COUNTS_SQL = 'SELECT item, COUNT(*) AS "count" FROM purchases GROUP BY item'
+
+BATCH_ROW_COUNTS_SQL = f"""
+SELECT make_timestamp(epoch_us(arrived_at) // {_HOUR_US} * {_HOUR_US}) AS batch_start, COUNT(*) AS "count"
+FROM purchases GROUP BY 1
+"""
+
+BATCH_ITEM_TOTALS_SQL = f"""
+SELECT make_timestamp(epoch_us(arrived_at) // {_HOUR_US} * {_HOUR_US}) AS batch_start, item,
+       SUM(quantity)::BIGINT AS totalQuantity
+FROM purchases GROUP BY 1, 2
+"""
+
+_CLASSIFIED_SQL = f"""
+WITH r AS (SELECT *, epoch_us(arrived_at) // {_HOUR_US} AS b, epoch_us(time) AS t FROM purchases),
+     bm AS (SELECT b, MAX(t) AS m FROM r WHERE t IS NOT NULL GROUP BY b),
+     wm AS (SELECT b, MAX(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 7200000000 AS w
+            FROM bm),
+     c AS (SELECT r.*, r.t // {_DAY_US} AS d, wm.w,
+                  (wm.w IS NOT NULL AND (r.t // {_DAY_US} + 1) * {_DAY_US} <= wm.w) AS late
+           FROM r JOIN wm USING (b) WHERE r.t IS NOT NULL),
+     fin AS (SELECT MAX(t) - 7200000000 AS f FROM r)
+"""
+
+WATERMARKED_ITEM_TOTALS_SQL = _CLASSIFIED_SQL + f"""
+SELECT make_timestamp(d * {_DAY_US}) AS "start", make_timestamp((d + 1) * {_DAY_US}) AS "end", item,
+       SUM(quantity)::BIGINT AS totalQuantity
+FROM c, fin WHERE NOT late AND (d + 1) * {_DAY_US} <= fin.f
+GROUP BY d, item
+"""
+
+LATE_ROWS_QUARANTINE_SQL = _CLASSIFIED_SQL + """
+SELECT id, make_timestamp(t) AS time, item, quantity, make_timestamp(epoch_us(arrived_at)) AS arrived_at,
+       make_timestamp(w) AS watermark
+FROM c WHERE late
+"""
+
+TABLE_REPLAY_SQL = f"""
+SELECT DENSE_RANK() OVER (ORDER BY epoch_us(arrived_at) // {_HOUR_US}) - 1 AS batch_id, id,
+       make_timestamp(epoch_us(time)) AS time, item, quantity, make_timestamp(epoch_us(arrived_at)) AS arrived_at
+FROM purchases
+"""
+
+PASSTHROUGH_SQL = """
+SELECT id, make_timestamp(epoch_us(time)) AS time, item, quantity, make_timestamp(epoch_us(arrived_at)) AS arrived_at
+FROM purchases
+"""
+
+INGEST_SQL = f"""
+SELECT id, make_timestamp(epoch_us(time)) AS time, item, quantity, make_timestamp(epoch_us(arrived_at)) AS arrived_at,
+       CAST(make_timestamp(epoch_us(time) // {_DAY_US} * {_DAY_US}) AS DATE) AS event_date
+FROM purchases
+"""

@@ -54,3 +54,22 @@ def company_running_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("value").alias("min_value"), F.max("value").alias("max_value"),
     )
     return complete_job(spark, "stocks-company-stats", stats)
+
+
+# ----------------------------------------------------------- reference SQL ----
+# DuckDB statements over ``stock_lines``.
+
+PRICES_SQL = """
+SELECT line_id, arrived_at, f[1] AS company, CAST(try_strptime(f[2], '%b %-d %Y') AS DATE) AS date,
+       TRY_CAST(trim(f[3]) AS DOUBLE) AS value
+FROM (SELECT line_id, arrived_at, string_split(line, ',') AS f FROM stock_lines WHERE length(line) > 0)
+"""
+CSV_STREAM_SQL = f"SELECT company, date, value FROM ({PRICES_SQL})"
+NEW_FILES_SQL = f"""
+SELECT company, date, value FROM ({PRICES_SQL})
+WHERE arrived_at > TIMESTAMPTZ '2024-03-16 00:00:00+00' AND company <> '' AND date IS NOT NULL AND value IS NOT NULL
+"""
+COMPANY_STATS_SQL = f"""
+SELECT company, COUNT(value) AS quotes, AVG(value) AS avg_value, MIN(value) AS min_value, MAX(value) AS max_value
+FROM ({PRICES_SQL}) WHERE value IS NOT NULL GROUP BY company
+"""

@@ -110,8 +110,16 @@ def _snapshot_writer(
     out: str, finish: Callable[[DataFrame], DataFrame] | None
 ) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish is not None else batch
-        result.write.mode("overwrite").parquet(f"{out}/snapshot={batch_id}")
+        if finish is None:
+            batch.write.mode("overwrite").parquet(f"{out}/snapshot={batch_id}")
+            return
+        # The finishing step may read the batch more than once (a sort samples
+        # it first); keep it so the stateful plan above runs once per trigger.
+        batch.persist()
+        try:
+            finish(batch).write.mode("overwrite").parquet(f"{out}/snapshot={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 

@@ -78,9 +78,10 @@ def test_jdbc_append_retry_does_not_double_a_batch(spark, tmp_path):
     handle(batch, 0)
     handle(batch, 1)
     handle(batch, 1)  # a retry of batch 1
-    stored = table.read(spark)
-    assert stored.count() == 4
-    assert stored.where(F.col("Name") == "O'Brien GT").count() == 2
+    # Derby stores text as CLOB, which it cannot compare, so the check runs here.
+    names = [r["Name"] for r in table.read(spark).collect()]
+    assert len(names) == 4
+    assert names.count("O'Brien GT") == 2
 
 
 def test_keyed_upsert_keeps_the_newest_row_whatever_the_batch_order(spark, tmp_path):

@@ -226,7 +226,7 @@ def table_replay(spark: SparkSession, tables_dir: str, batches_per_slice: int =
     replay = BatchReplay(numbered.select(*columns), root, batches_per_slice=batches_per_slice)
     out, checkpoint = f"{root}/out", f"{root}/checkpoint"
     replay.run(lambda stream: start_append(stream, out, checkpoint))
-    return spark.read.schema(replay.table.schema).parquet(out)
+    return spark.read.schema(replay.schema).parquet(out)
 
 
 def trigger_passthrough(spark: SparkSession, tables_dir: str, trigger: Trigger = AVAILABLE_NOW) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from streamkit.functions.time import floor_time
 
@@ -68,8 +69,10 @@ class BatchReplay:
     """Replay ``table`` as a stream in order of its ``batch_id`` column.
 
     ``batches_per_slice`` whole batches are published per micro-batch (all of
-    them at once when ``None``).  Publishing a slice is one distributed write
-    of that slice's rows; nothing passes through the driver.
+    them at once when ``None``).  The table is staged once, partitioned by
+    slice; publishing a slice copies only that slice's partition into the
+    landing folder, so the input is scanned once however many slices there
+    are, and nothing passes through the driver.
     """
 
     def __init__(
@@ -80,21 +83,22 @@ class BatchReplay:
         batches_per_slice: int | None = None,
     ) -> None:
         self.spark: SparkSession = table.sparkSession
-        self.table = table
+        self.schema = table.schema
         self.batch_col = batch_col
         self.landing = f"{root}/landing"
+        self.staging = f"{root}/staging"
         bounds = table.agg(F.min(batch_col), F.max(batch_col)).head()
-        self.first, self.last = (bounds[0], bounds[1]) if bounds[0] is not None else (0, -1)
-        width = batches_per_slice or max(1, self.last - self.first + 1)
-        self.slices: list[tuple[int, int]] = [
-            (lo, min(lo + width, self.last + 1)) for lo in range(self.first, self.last + 1, width)
-        ]
+        first, last = (bounds[0], bounds[1]) if bounds[0] is not None else (0, -1)
+        width = batches_per_slice or max(1, last - first + 1)
+        self.slices: list[tuple[int, int]] = [(lo, min(lo + width, last + 1)) for lo in range(first, last + 1, width)]
+        slice_no = F.floor((F.col(batch_col) - F.lit(first)) / F.lit(width)).cast("long")
+        table.withColumn("_slice", slice_no).write.partitionBy("_slice").parquet(self.staging)
         self.published = 0
 
     def stream(self) -> DataFrame:
         """The landing folder as a stream with the table's schema."""
         return (
-            self.spark.readStream.schema(self.table.schema)
+            self.spark.readStream.schema(self.schema)
             .option("recursiveFileLookup", "true")
             .parquet(self.landing)
         )
@@ -103,8 +107,8 @@ class BatchReplay:
         """Publish the next slice; ``False`` when all are published."""
         if self.published >= len(self.slices):
             return False
-        lo, hi = self.slices[self.published]
-        rows = self.table.where((F.col(self.batch_col) >= lo) & (F.col(self.batch_col) < hi))
+        staged = self.spark.read.schema(StructType(self.schema.fields + [StructField("_slice", LongType())])).parquet(self.staging)
+        rows = staged.where(F.col("_slice") == self.published).drop("_slice")
         rows.write.mode("errorifexists").parquet(f"{self.landing}/slice={self.published:06d}")
         self.published += 1
         return True

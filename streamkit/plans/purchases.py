@@ -234,22 +234,44 @@ def trigger_passthrough(spark: SparkSession, tables_dir: str, trigger: Trigger =
     return append_job(spark, "purchases-passthrough", purchase_stream(spark, tables_dir), trigger)
 
 
-def ingest_to_table(spark: SparkSession, tables_dir: str, trigger: Trigger = AVAILABLE_NOW, out: str | None = None) -> DataFrame:
-    """Append purchases to a table partitioned by UTC event date, restart-safe.
+def with_event_date(rows: DataFrame) -> DataFrame:
+    """Purchase rows plus ``event_date``, the UTC date of ``time`` (null without a time)."""
+    return rows.withColumn("event_date", utc_date(F.col("time")))
 
-    The file sink's commit log and the query's checkpoint make every restart
-    continue after the last committed batch: no row is lost or doubled.
+
+def start_ingest(rows: DataFrame, out: str, checkpoint: str, trigger: Trigger = AVAILABLE_NOW):
+    """Start appending purchase rows to the table at ``out``, partitioned by event date.
+
+    The file sink's commit log and the checkpoint make every restart continue
+    after the last committed batch: no row is lost or doubled.
+    """
+    return start_append(with_event_date(rows), out, checkpoint, trigger, partition_by=["event_date"])
+
+
+def ingest_to_table(
+    spark: SparkSession,
+    tables_dir: str,
+    trigger: Trigger = AVAILABLE_NOW,
+    out: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Ingest the purchase files into a table partitioned by UTC event date; return the table.
+
+    Give the same ``out`` and ``checkpoint`` to every run of the same ingest:
+    a restarted run only appends what earlier runs had not committed.
     """
-    rows = purchase_stream(spark, tables_dir).withColumn("event_date", utc_date(F.col("time")))
     root = run_dir(spark, "purchases-ingest")
-    target = out or f"{root}/out"
-    query = start_append(rows, target, f"{root}/checkpoint", trigger, partition_by=["event_date"])
+    target, progress = out or f"{root}/out", checkpoint or f"{root}/checkpoint"
+    query = start_ingest(purchase_stream(spark, tables_dir), target, progress, trigger)
     if trigger.stops_by_itself:
         query.awaitTermination()
     else:
         query.processAllAvailable()
         query.stop()
-    return spark.read.schema(rows.schema).parquet(target).select(*rows.columns)
+    if query.exception() is not None:
+        raise query.exception()
+    schema = with_event_date(purchase_stream(spark, tables_dir)).schema
+    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
 def restart_resume(spark: SparkSession, tables_dir: str, stop_after_slices: int = 2, batches_per_slice: int = 168) -> DataFrame:

@@ -120,3 +120,31 @@ def test_json_messages_leave_out_null_fields(spark):
     df = spark.createDataFrame([("a", None, "USA"), (None, None, None)], "Name string, Horsepower long, Origin string")
     got = [r[0] for r in df.select(F.to_json(F.struct("Name", "Horsepower", "Origin"))).collect()]
     assert got == ['{"Name":"a","Origin":"USA"}', "{}"]
+
+
+def test_every_trigger_passes_all_rows_through(spark, sf0001):
+    from streamkit.streaming.run import Trigger
+
+    expected = purchases.trigger_passthrough(spark, sf0001).count()
+    for trigger in (Trigger("default"), Trigger("interval", "2 seconds")):
+        assert purchases.trigger_passthrough(spark, sf0001, trigger=trigger).count() == expected
+    assert expected == read_table(spark, sf0001, "purchases").count()
+
+
+def test_ingest_restarts_without_loss_or_duplicates(spark, sf0001, tmp_path):
+    table = read_table(spark, sf0001, "purchases")
+    numbered = attach_batch_ids(table, arrival_batches(table, "arrived_at"), "arrived_at").drop("batch_start")
+    root = str(tmp_path / "ingest")
+    replay = BatchReplay(numbered, f"{root}/replay", batches_per_slice=150)
+    out, checkpoint = f"{root}/out", f"{root}/checkpoint"
+
+    def start(stream):
+        return purchases.start_ingest(stream.drop("batch_id"), out, checkpoint)
+
+    assert replay.run(start, slices=1) == 1
+    replay.run(start)  # restarted on the same progress location
+    query = start(replay.stream())  # once more with nothing new
+    query.awaitTermination()
+    stored = spark.read.parquet(out)
+    assert stored.count() == table.count()
+    assert stored.where(stored.time.isNull() != stored.event_date.isNull()).count() == 0

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from streamkit.functions.text import unicode_upper
-from streamkit.operators.records import filter_above, filter_equal, filter_not_equal, parse_json_column
+from streamkit.operators.records import conform_schema, filter_above, filter_not_equal, parse_json_column
 from streamkit.plans.common import append_job, complete_job, publish_job, read_table, stream_table
 from streamkit.session import run_dir
 from streamkit.sinks.jdbc import JdbcKeyedStore, JdbcTable
@@ -59,9 +59,12 @@ def car_stream(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("r
 # ----------------------------------------------------------- static jobs ----
 
 
+RECORD_SCHEMA = StructType([StructField("record_id", LongType())] + CAR_SCHEMA.fields)
+
+
 def feed_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record, conformed to the declared car schema and keyed by ``record_id``."""
-    return cars(spark, tables_dir)
+    return conform_schema(cars(spark, tables_dir), RECORD_SCHEMA)
 
 
 def names(spark: SparkSession, tables_dir: str) -> DataFrame:

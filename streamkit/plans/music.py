@@ -103,25 +103,40 @@ def stream_stream_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_job(spark, "players-bands-stream-stream", joined.select(*PLAYER_COLUMNS + BAND_COLUMNS))
 
 
-def stream_stream_left(
-    spark: SparkSession, tables_dir: str, delay: str = "1 hour", bound_seconds: int = 86_400
+def stream_stream_outer(
+    spark: SparkSession, tables_dir: str, how: str = "left", delay: str = "1 hour", bound_seconds: int = 86_400
 ) -> DataFrame:
-    """Left outer join of the player and band streams within ``bound_seconds`` of arrival.
+    """Outer join (``left``, ``right`` or ``full``) of the player and band streams within ``bound_seconds``.
 
     Both streams carry a watermark of ``delay`` on their arrival time.  The
     query's watermark follows the faster stream, so state older than the
-    bound is released as soon as either side has moved past it, and an
-    unmatched player is emitted with null band columns at that point.
+    bound is released as soon as either side has moved past it, and a row
+    without a match is emitted with nulls for the other side at that point.
     """
     players = players_view(stream_table(spark, tables_dir, "guitar_players"), with_arrival=True)
     bands = bands_view(stream_table(spark, tables_dir, "bands"), with_arrival=True)
     joined = time_bounded_join(
         players.withWatermark("player_arrived_at", delay),
         bands.withWatermark("band_arrived_at", delay),
-        "band", "band_id", "player_arrived_at", "band_arrived_at", bound_seconds, "left",
+        "band", "band_id", "player_arrived_at", "band_arrived_at", bound_seconds, how,
     )
     with scoped_conf(spark, spark__sql__streaming__multipleWatermarkPolicy="max"):
-        return append_job(spark, "players-bands-stream-stream-left", joined.select(*PLAYER_COLUMNS + BAND_COLUMNS))
+        return append_job(spark, f"players-bands-stream-stream-{how}", joined.select(*PLAYER_COLUMNS + BAND_COLUMNS))
+
+
+def stream_stream_left(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every streamed player with a band that arrived within a day, or nulls once the watermark passes."""
+    return stream_stream_outer(spark, tables_dir, "left")
+
+
+def stream_stream_right(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every streamed band with its players that arrived within a day, or nulls once the watermark passes."""
+    return stream_stream_outer(spark, tables_dir, "right")
+
+
+def stream_stream_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players and bands matched within a day; either side alone once the watermark passes."""
+    return stream_stream_outer(spark, tables_dir, "full")
 
 
 # ----------------------------------------------------------- reference SQL ----

@@ -75,3 +75,23 @@ def test_time_bounded_left_join_of_streams(spark, tables):
     unmatched = {r["player_id"] for r in rows if r["band_id"] is None}
     assert must_appear <= unmatched
     assert not unmatched & set(matched)
+
+
+def test_time_bounded_full_join_of_streams(spark, tables):
+    players = pd.read_parquet(f"{tables}/guitar_players.parquet")
+    bands = pd.read_parquet(f"{tables}/bands.parquet")
+    day, hour = pd.Timedelta(days=1), pd.Timedelta(hours=1)
+    final_mark = max(players.arrived_at.max(), bands.arrived_at.max()) - hour
+    band_arrivals = dict(zip(bands.id, bands.arrived_at))
+    pairs = set()
+    for pid, band, arrived in zip(players.id, players.band, players.arrived_at):
+        if pd.notna(band) and band in band_arrivals and abs(band_arrivals[band] - arrived) <= day:
+            pairs.add((pid, int(band)))
+    matched_bands = {b for _, b in pairs}
+    lonely_bands = {b for b, a in band_arrivals.items() if b not in matched_bands and a + day < final_mark}
+    rows = music.stream_stream_full(spark, tables).collect()
+    got_pairs = {(r["player_id"], r["band_id"]) for r in rows if r["player_id"] is not None and r["band_id"] is not None}
+    assert got_pairs == pairs
+    got_lonely_bands = {r["band_id"] for r in rows if r["player_id"] is None}
+    assert lonely_bands <= got_lonely_bands
+    assert not got_lonely_bands & matched_bands

@@ -35,6 +35,35 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     return left.join(right, F.col(left_key) == F.col(right_key), how)
 
 
+# Join types where only the left side's rows are preserved, so the right side
+# may be copied once per salt bucket without changing the result.
+SALTABLE_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+
+
+def salted(left: DataFrame, right: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame, Column]:
+    """Spread each join key over ``buckets`` salts: one salt per left row, every salt on the right.
+
+    A key holding a large share of the left rows then lands in ``buckets``
+    partitions (and state stores) instead of one.  The salt is a hash of the
+    whole left row, so it is deterministic across retries.  The right side is
+    copied ``buckets`` times, so it should be the smaller side.
+    """
+    left_salted = left.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
+    right_salted = right.withColumn("_salt_r", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return left_salted, right_salted, F.col("_salt") == F.col("_salt_r")
+
+
+def salted_equi_join(
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner", buckets: int = 8
+) -> DataFrame:
+    """:func:`equi_join` with hot keys spread over ``buckets`` salts (left-preserving joins only)."""
+    if how not in SALTABLE_JOIN_TYPES:
+        raise ValueError(f"salting would repeat unmatched right rows in a {how} join")
+    left_salted, right_salted, same_salt = salted(left, right, buckets)
+    joined = left_salted.join(right_salted, (F.col(left_key) == F.col(right_key)) & same_salt, how)
+    return joined.drop("_salt", "_salt_r")
+
+
 def time_bounded_join(
     left: DataFrame,
     right: DataFrame,
@@ -44,12 +73,14 @@ def time_bounded_join(
     right_time: str,
     bound_seconds: int,
     how: str = "left",
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Join two watermarked streams on key and ``|right_time - left_time| <= bound``.
 
     The time bound lets Spark release a row's state once the other side's
     watermark has passed it; for an outer join that is when an unmatched row
-    is emitted with nulls.
+    is emitted with nulls.  ``salt_buckets`` spreads hot keys over several
+    state partitions (left-preserving joins only; see :func:`salted`).
     """
     bound = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
     condition: Column = (
@@ -57,4 +88,9 @@ def time_bounded_join(
         & (F.col(right_time) >= F.col(left_time) - bound)
         & (F.col(right_time) <= F.col(left_time) + bound)
     )
-    return left.join(right, condition, how)
+    if not salt_buckets:
+        return left.join(right, condition, how)
+    if how not in SALTABLE_JOIN_TYPES:
+        raise ValueError(f"salting would repeat unmatched right rows in a {how} join")
+    left_salted, right_salted, same_salt = salted(left, right, salt_buckets)
+    return left_salted.join(right_salted, condition & same_salt, how).drop("_salt", "_salt_r")

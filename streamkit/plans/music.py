@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamkit.operators.joins import equi_join, prefixed, time_bounded_join
+from streamkit.operators.joins import equi_join, prefixed, salted_equi_join, time_bounded_join
 from streamkit.plans.common import append_job, read_table, stream_table
 from streamkit.session import scoped_conf
 
@@ -91,15 +91,21 @@ def stream_static_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_static_join(spark, tables_dir, "left_anti")
 
 
-def stream_stream_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
+# Salt buckets for stream-stream joins: players crowd into a few bands, so each
+# band's players are spread over this many state partitions (bands are copied).
+SALT_BUCKETS = 8
+
+
+def stream_stream_inner(spark: SparkSession, tables_dir: str, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """Players and bands both streamed and joined across batches; no time bound.
 
     Without a watermark every row stays in state for the life of the query,
-    so a pair is found whichever half arrives first.
+    so a pair is found whichever half arrives first.  A band with very many
+    players has them spread over ``salt_buckets`` state partitions.
     """
     players = players_view(stream_table(spark, tables_dir, "guitar_players"))
     bands = bands_view(stream_table(spark, tables_dir, "bands"))
-    joined = equi_join(players, bands, "band", "band_id", "inner")
+    joined = salted_equi_join(players, bands, "band", "band_id", "inner", salt_buckets)
     return append_job(spark, "players-bands-stream-stream", joined.select(*PLAYER_COLUMNS + BAND_COLUMNS))
 
 
@@ -119,6 +125,7 @@ def stream_stream_outer(
         players.withWatermark("player_arrived_at", delay),
         bands.withWatermark("band_arrived_at", delay),
         "band", "band_id", "player_arrived_at", "band_arrived_at", bound_seconds, how,
+        salt_buckets=SALT_BUCKETS if how == "left" else None,
     )
     with scoped_conf(spark, spark__sql__streaming__multipleWatermarkPolicy="max"):
         return append_job(spark, f"players-bands-stream-stream-{how}", joined.select(*PLAYER_COLUMNS + BAND_COLUMNS))

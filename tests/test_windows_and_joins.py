@@ -48,3 +48,15 @@ def test_join_cardinalities(spark):
     counts = {how: equi_join(left, right, "band", "band_id", how).count()
               for how in ("inner", "left", "right", "full", "left_semi", "left_anti")}
     assert counts == {"inner": 3, "left": 5, "right": 4, "full": 6, "left_semi": 3, "left_anti": 2}
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    from streamkit.operators.joins import salted_equi_join
+
+    # One hot key holds most of the left rows.
+    left = spark.createDataFrame([(i, 1 if i % 4 else i % 7) for i in range(200)] + [(999, None)], "id long, band long")
+    right = spark.createDataFrame([(k, f"b{k}") for k in range(5)], "band_id long, name string")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plain = sorted(map(tuple, equi_join(left, right, "band", "band_id", how).collect()), key=str)
+        salted = sorted(map(tuple, salted_equi_join(left, right, "band", "band_id", how, buckets=4).collect()), key=str)
+        assert salted == plain

@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamkit.functions.time import floor_time
+from streamkit.session import work_root
 
 _MICROS = 1_000_000
 _CHUNK = 1024
@@ -57,7 +58,10 @@ def batch_watermarks(
 
 
 def _sized(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= _BROADCAST_MAX_BATCHES else df
+    """Keep a per-batch table once (shared checkpoint folder), then broadcast it if small."""
+    work_root(df.sparkSession)
+    kept = df.checkpoint()
+    return F.broadcast(kept) if kept.count() <= _BROADCAST_MAX_BATCHES else kept
 
 
 def classify_late_rows(

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from streamkit.functions.time import floor_time
+from streamkit.session import work_root
 
 
 def arrival_batches(
@@ -40,9 +41,11 @@ def arrival_batches(
     arrival = F.col(arrival) if isinstance(arrival, str) else arrival
     units = table.select(floor_time(arrival, unit_seconds).alias("batch_start")).distinct()
     numbering = Window.orderBy("batch_start")
-    return units.select(
-        "batch_start", (F.row_number().over(numbering) - 1).cast("long").alias("batch_id")
-    )
+    numbered = units.select("batch_start", (F.row_number().over(numbering) - 1).cast("long").alias("batch_id"))
+    # Computed once and kept in the shared checkpoint folder: the table is
+    # counted and then joined to every row, and its lineage is a full scan.
+    work_root(table.sparkSession)
+    return numbered.checkpoint()
 
 
 # Arrival units are few (one per hour of data), so their table is broadcast

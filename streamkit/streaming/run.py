@@ -16,6 +16,7 @@ Every query gets its own checkpoint folder; two queries never share one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -145,10 +146,14 @@ def start_complete(
 
 
 def read_latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The newest complete snapshot written by :func:`start_complete`."""
+    """The newest complete snapshot written by :func:`start_complete`.
+
+    The newest snapshot id comes from the file listing alone; only that
+    snapshot's files are then read.
+    """
     snapshots = spark.read.parquet(out)
-    latest = snapshots.agg(F.max("snapshot")).head()[0]
-    return snapshots.where(F.col("snapshot") == latest).drop("snapshot")
+    ids = {int(m.group(1)) for f in snapshots.inputFiles() if (m := re.search(r"/snapshot=(\d+)/", f))}
+    return snapshots.where(F.col("snapshot") == max(ids)).drop("snapshot")
 
 
 def run_complete(

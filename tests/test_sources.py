@@ -69,3 +69,19 @@ def test_doubled_range_is_generated_on_executors(spark):
     assert df.rdd.getNumPartitions() == 4
     row = df.agg({"number": "sum", "doubled": "sum"}).head()
     assert (row["sum(number)"], row["sum(doubled)"]) == (500500, 1001000)
+
+
+def test_continuous_trigger_copies_a_rate_stream(spark):
+    from streamkit.streaming.run import Trigger
+
+    # One partition: continuous tasks hold their cores for the life of the query.
+    rows = spark.readStream.format("rate").option("rowsPerSecond", 50).option("numPartitions", 1).load().select("value")
+    writer = rows.writeStream.format("memory").queryName("continuous_copy").outputMode("append")
+    query = Trigger("continuous", "1 second").apply(writer).start()
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline and spark.sql("SELECT COUNT(*) FROM continuous_copy").head()[0] == 0:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert spark.sql("SELECT COUNT(*) FROM continuous_copy").head()[0] > 0

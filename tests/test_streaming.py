@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql
+from sqlcheck import assert_matches_sql
 from streamkit.plans import purchases
 from streamkit.plans.common import read_table
 from streamkit.sinks.batches import batch_folders_handler

@@ -148,3 +148,15 @@ def test_ingest_restarts_without_loss_or_duplicates(spark, sf0001, tmp_path):
     stored = spark.read.parquet(out)
     assert stored.count() == table.count()
     assert stored.where(stored.time.isNull() != stored.event_date.isNull()).count() == 0
+
+
+def test_retried_batch_replaces_only_its_own_folder(spark, tmp_path):
+    out = str(tmp_path / "folders")
+    handle = batch_folders_handler(out, lambda rows: rows, batch_col="batch_id", fmt="json")
+    first = spark.createDataFrame([(0, "a"), (1, "b")], "batch_id long, word string")
+    handle(first, 0)
+    retry = spark.createDataFrame([(1, "c")], "batch_id long, word string")
+    handle(retry, 1)
+    handle(retry, 1)
+    got = sorted((r["batch_id"], r["word"]) for r in spark.read.json(out).collect())
+    assert got == [(0, "a"), (1, "c")]

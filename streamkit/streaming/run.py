@@ -22,7 +22,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -104,7 +106,11 @@ def run_append(
     spark = df.sparkSession
     query = start_append(df, out, checkpoint, trigger, partition_by=partition_by)
     _finish(query, trigger, timeout)
-    return spark.read.schema(df.schema).parquet(out).select(*df.columns)
+    try:
+        return spark.read.schema(df.schema).parquet(out).select(*df.columns)
+    except AnalysisException:
+        # No batch ever ran (the source had no files), so the sink wrote nothing.
+        return spark.createDataFrame([], df.schema)
 
 
 def _snapshot_writer(
@@ -145,13 +151,19 @@ def start_complete(
     return trigger.apply(writer).start()
 
 
-def read_latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
+def read_latest_snapshot(spark: SparkSession, out: str, schema: StructType | None = None) -> DataFrame:
     """The newest complete snapshot written by :func:`start_complete`.
 
     The newest snapshot id comes from the file listing alone; only that
-    snapshot's files are then read.
+    snapshot's files are then read.  Before any snapshot exists the result is
+    empty (with ``schema`` when given).
     """
-    snapshots = spark.read.parquet(out)
+    try:
+        snapshots = spark.read.parquet(out)
+    except AnalysisException:
+        if schema is None:
+            raise
+        return spark.createDataFrame([], schema)
     ids = {int(m.group(1)) for f in snapshots.inputFiles() if (m := re.search(r"/snapshot=(\d+)/", f))}
     return snapshots.where(F.col("snapshot") == max(ids)).drop("snapshot")
 
@@ -165,9 +177,12 @@ def run_complete(
     timeout: float | None = None,
 ) -> DataFrame:
     """Run a complete-mode query to its end and return its newest snapshot."""
+    spark = df.sparkSession
     query = start_complete(df, out, checkpoint, trigger, finish)
     _finish(query, trigger, timeout)
-    return read_latest_snapshot(df.sparkSession, out)
+    empty = spark.createDataFrame([], df.schema)
+    schema = (finish(empty) if finish is not None else empty).schema
+    return read_latest_snapshot(spark, out, schema)
 
 
 def run_foreach_batch(

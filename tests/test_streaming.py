@@ -160,3 +160,16 @@ def test_retried_batch_replaces_only_its_own_folder(spark, tmp_path):
     handle(retry, 1)
     got = sorted((r["batch_id"], r["word"]) for r in spark.read.json(out).collect())
     assert got == [(0, "a"), (1, "c")]
+
+
+def test_jobs_over_an_empty_feed_return_empty_results(spark, tmp_path):
+    import os
+
+    from streamkit.plans import lines
+
+    folder = str(tmp_path / "empty")
+    os.makedirs(folder)
+    empty = spark.createDataFrame([], "line_id long, arrived_at timestamp, value string")
+    empty.write.parquet(f"{folder}/socket_lines.parquet")
+    assert lines.word_count_running(spark, folder).count() == 0
+    assert lines.short_lines(spark, folder).count() == 0

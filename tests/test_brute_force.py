@@ -95,3 +95,20 @@ def test_time_bounded_full_join_of_streams(spark, tables):
     got_lonely_bands = {r["band_id"] for r in rows if r["player_id"] is None}
     assert lonely_bands <= got_lonely_bands
     assert not got_lonely_bands & matched_bands
+
+
+def test_time_bounded_right_join_of_streams(spark, tables):
+    players = pd.read_parquet(f"{tables}/guitar_players.parquet")
+    bands = pd.read_parquet(f"{tables}/bands.parquet")
+    day, hour = pd.Timedelta(days=1), pd.Timedelta(hours=1)
+    final_mark = max(players.arrived_at.max(), bands.arrived_at.max()) - hour
+    band_arrivals = dict(zip(bands.id, bands.arrived_at))
+    pairs = {(pid, int(band)) for pid, band, arrived in zip(players.id, players.band, players.arrived_at)
+             if pd.notna(band) and band in band_arrivals and abs(band_arrivals[band] - arrived) <= day}
+    matched_bands = {b for _, b in pairs}
+    rows = music.stream_stream_right(spark, tables).collect()
+    assert {(r["player_id"], r["band_id"]) for r in rows if r["player_id"] is not None} == pairs
+    alone = [r["band_id"] for r in rows if r["player_id"] is None]
+    assert len(alone) == len(set(alone))
+    assert not set(alone) & matched_bands
+    assert {b for b, a in band_arrivals.items() if b not in matched_bands and a + day < final_mark} <= set(alone)

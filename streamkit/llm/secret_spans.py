@@ -34,6 +34,7 @@ SAMPLE = 2000  # texts with and without known secrets, each, to train on
 STRETCH = 24  # tokens in a training sequence
 NEAR = 512  # buckets of neighbouring words
 SHAPES = 18
+ASSIGNED_MIX = [3, 15]  # shapes of long tokens with digits and letters after an equals sign or colon
 
 
 def known_spans(text: str) -> list[tuple[int, int, int, int]]:
@@ -215,6 +216,8 @@ def trained(docs: DataFrame, sample: int) -> Field:
                     if b - a >= STRETCH:
                         tags = tags_from(known_spans(text), tokens.begin[a:b], tokens.end[a:b])
                         secrets = np.flatnonzero(tags == BEGIN)
+                        if not len(secrets) and (tokens.shape[a:b, ASSIGNED_MIX].min(axis=1) > 0).any():
+                            continue  # it may hold a secret that the patterns miss, so it is no example of a text without
                         middle = secrets[len(secrets) // 2] if len(secrets) else (b - a) // 2
                         at = int(np.clip(middle - STRETCH // 2, 0, b - a - STRETCH))
                         rows = slice(a + at, a + at + STRETCH)

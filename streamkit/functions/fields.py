@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from streamkit.functions.time import epoch_millis_to_timestamp
 
-_SIGNED_DIGITS = r"^[+-]?\d+$"
+_SIGNED_DIGITS = r"^[+-]?\d+\z"
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def strict_int(text: Column) -> Column:
@@ -50,10 +51,11 @@ def _typed(raw: Column, spec: FieldSpec) -> Column:
     if spec.kind == "long":
         return strict_long(raw)
     if spec.kind == "double":
-        return F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast("double")
+        number = F.regexp_replace(raw, r"^\s+|\s+$", "")
+        return F.when(number.rlike(_NUMBER), number.try_cast("double"))
     if spec.kind == "date":
         if spec.pattern is None:
-            return F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(raw, "yyyy-MM-dd"))
+            return F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(raw, "yyyy-MM-dd"))
         return F.try_to_date(raw, spec.pattern)
     if spec.kind == "epoch_millis":
         return epoch_millis_to_timestamp(strict_long(raw))

@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 from streamkit.functions.fields import FieldSpec, parse_fields
 
 
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def _cols(names: Iterable[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
@@ -31,7 +34,7 @@ def parse_json_column(
     of nulls.  No line is dropped and none fails the job.
     """
     kept = _cols(keep)
-    parsed = df.select(*kept, F.from_json(F.col(column), schema, {"mode": "PERMISSIVE"}).alias("_r"))
+    parsed = df.select(*kept, F.from_json(F.col(column), schema, _JSON_OPTIONS).alias("_r"))
     names = [c for c in parsed.columns if c != "_r"]
     return parsed.select(*names, *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
 

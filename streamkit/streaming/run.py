@@ -62,7 +62,9 @@ AVAILABLE_NOW = Trigger("available_now")
 
 def _finish(query: StreamingQuery, trigger: Trigger, timeout: float | None) -> None:
     if trigger.stops_by_itself:
-        query.awaitTermination(timeout)
+        if query.awaitTermination(timeout) is False:
+            query.stop()
+            raise TimeoutError(f"the stream has not ended after {timeout} seconds")
     else:
         query.processAllAvailable()
         query.stop()

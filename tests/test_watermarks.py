@@ -20,23 +20,24 @@ from streamkit.streaming.watermarks import late_rows_handler, start_watermarked,
 
 BASE_MS = 1_710_460_800_000  # 2024-03-15 00:00:00 UTC, a multiple of 2 seconds
 
+# In each: an old row in an open window, a row in a closed one, and a window still open at the end.
 SEQUENCES = {
-    "A": [[(7, "blue")], [(8, "green")], [(14, "blue")], [(9, "red")], [(15, "red"), (8, "blue")],
-          [(13, "green")], [(21, "green")], [(4, "purple")], [(17, "green")]],
-    "B": [[(5, "red"), (5, "green"), (4, "blue")], [(2, "cyan"), (3, "magenta"), (5, "black"), (1, "yellow")],
-          [(10, "pink")]],
-    "C": [[(9, "blue")], [(8, "red"), (2, "green"), (1, "blue")], [(18, "blue"), (5, "red")], [(2, "green")],
-          [(30, "purple"), (10, "green")]],
+    "A": [[(3, "amber")], [(12, "teal")], [(11, "amber")], [(9, "teal")], [(16, "olive")], [(13, "rust")],
+          [(26, "amber")], [(25, "rust")]],
+    "B": [[(21, "teal"), (20, "olive"), (17, "rust")], [(19, "amber"), (16, "teal"), (18, "olive"), (22, "rust")],
+          [(20, "amber"), (28, "teal")]],
+    "C": [[(4, "rust"), (6, "amber")], [(15, "teal")], [(5, "amber"), (14, "rust")], [(40, "olive"), (12, "teal")],
+          [(37, "rust"), (39, "amber")]],
 }
 EMITTED = {
-    "A": {(6, "blue"), (8, "green"), (12, "green"), (14, "blue"), (14, "red")},
-    "B": {(2, "cyan"), (2, "magenta"), (4, "red"), (4, "green"), (4, "blue"), (4, "black")},
-    "C": {(8, "blue"), (8, "red"), (18, "blue")},
+    "A": {(2, "amber"), (12, "teal"), (10, "amber"), (16, "olive")},
+    "B": {(16, "rust"), (18, "amber"), (18, "olive"), (20, "teal"), (20, "olive"), (20, "amber"), (22, "rust")},
+    "C": {(4, "rust"), (6, "amber"), (14, "teal"), (14, "rust"), (12, "teal")},
 }
 DROPPED = {
-    "A": [(4, "purple"), (8, "blue"), (9, "red"), (17, "green")],
-    "B": [(1, "yellow")],
-    "C": [(1, "blue"), (2, "green"), (2, "green"), (5, "red"), (10, "green")],
+    "A": [(9, "teal"), (13, "rust")],
+    "B": [(16, "teal")],
+    "C": [(5, "amber"), (37, "rust")],
 }
 
 

@@ -25,10 +25,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None
+    spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The landed table read as a stream of everything present and arriving."""
-    return parquet_stream(spark, table_path(tables_dir, name), schema)
+    """The landed table read as a stream of everything present and arriving, so many files per micro-batch at most."""
+    return parquet_stream(spark, table_path(tables_dir, name), schema, max_files_per_trigger=max_files_per_trigger)
 
 
 def complete_job(
@@ -66,7 +66,8 @@ def per_batch_job(
     """Run a per-batch query: ``transform`` of each batch goes to its ``batch_id`` folder.
 
     ``batched`` is a stream whose rows carry ``batch_id``.  Nothing is carried
-    from one batch to the next.  Returns the output folder.
+    from one batch to the next.  Returns the output folder.  A batch that came
+    in several micro-batches has a part from each, which the reader combines.
     """
     root = run_dir(spark, name)
     out = f"{root}/out"
@@ -76,7 +77,12 @@ def per_batch_job(
 
 
 def arrival_batched_stream(
-    spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None, unit_seconds: int = 3600
+    spark: SparkSession,
+    tables_dir: str,
+    name: str,
+    schema: StructType | None = None,
+    unit_seconds: int = 3600,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """A landed table as a stream whose rows carry their arrival batch.
 
@@ -84,7 +90,8 @@ def arrival_batched_stream(
     order; see :func:`streamkit.sources.replay.arrival_batches`.
     """
     batches = arrival_batches(read_table(spark, tables_dir, name), "arrived_at", unit_seconds)
-    return attach_batch_ids(stream_table(spark, tables_dir, name, schema), batches, "arrived_at", unit_seconds)
+    stream = stream_table(spark, tables_dir, name, schema, max_files_per_trigger)
+    return attach_batch_ids(stream, batches, "arrived_at", unit_seconds)
 
 
 def publish_job(

@@ -70,9 +70,9 @@ def word_count_running(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complete_job(spark, "lines-word-counts", counts)
 
 
-def word_batches_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+def word_batches_to_text(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each arrival-hour batch's tokens written as text lines into its own folder."""
-    batched = arrival_batched_stream(spark, tables_dir, "socket_lines")
+    batched = arrival_batched_stream(spark, tables_dir, "socket_lines", max_files_per_trigger=max_files_per_trigger)
     out = per_batch_job(
         spark, "lines-word-batches", batched,
         lambda lines: words(lines, keep=("batch_id",)).select(F.col("word").alias("value"), "batch_id"),

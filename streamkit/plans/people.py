@@ -88,19 +88,19 @@ def high_income(spark: SparkSession, tables_dir: str, threshold: int = 80_000) -
 # --------------------------------------------------------------- batches ----
 
 
-def _batched_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return arrival_batched_stream(spark, tables_dir, "people_lines")
+def _batched_lines(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    return arrival_batched_stream(spark, tables_dir, "people_lines", max_files_per_trigger=max_files_per_trigger)
 
 
-def batch_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Valid records per arrival-hour batch; 0 for a batch of invalid lines only."""
     out = per_batch_job(
-        spark, "people-batch-counts", _batched_lines(spark, tables_dir),
+        spark, "people-batch-counts", _batched_lines(spark, tables_dir, max_files_per_trigger),
         lambda lines: parse_people(lines, keep=("batch_id",), valid_flag="valid")
         .groupBy("batch_id")
         .agg(F.count(F.when(F.col("valid"), 1)).alias("count")),
     )
-    return spark.read.parquet(out).select(F.col("batch_id").cast("long"), "count")
+    return spark.read.parquet(out).groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(F.sum("count").alias("count"))
 
 
 def reduce_by_key(
@@ -114,32 +114,33 @@ def reduce_by_key(
     return rows.groupBy(*keys).agg(reducer(value).alias(name))
 
 
-def batch_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_name_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Frequency of each first name within each arrival-hour batch."""
     out = per_batch_job(
-        spark, "people-batch-name-counts", _batched_lines(spark, tables_dir),
+        spark, "people-batch-name-counts", _batched_lines(spark, tables_dir, max_files_per_trigger),
         lambda lines: parse_people(lines, keep=("batch_id",)).groupBy("batch_id", "firstName").count(),
     )
-    return spark.read.parquet(out).select(F.col("batch_id").cast("long"), "firstName", "count")
+    return spark.read.parquet(out).groupBy(F.col("batch_id").cast("long").alias("batch_id"), "firstName").agg(F.sum("count").alias("count"))
 
 
 def batch_name_reduce(
-    spark: SparkSession, tables_dir: str, reducer: Callable[[Column], Column] = F.sum
+    spark: SparkSession, tables_dir: str, reducer: Callable[[Column], Column] = F.sum, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per batch, ``(firstName, 1)`` pairs reduced per key with ``reducer``."""
+    """Per batch, ``(firstName, 1)`` pairs reduced per key with ``reducer``, an associative aggregate."""
     out = per_batch_job(
-        spark, "people-batch-name-reduce", _batched_lines(spark, tables_dir),
+        spark, "people-batch-name-reduce", _batched_lines(spark, tables_dir, max_files_per_trigger),
         lambda lines: reduce_by_key(
             parse_people(lines, keep=("batch_id",)), ["batch_id", "firstName"], F.lit(1).cast("long"), reducer
         ),
     )
-    return spark.read.parquet(out).select(F.col("batch_id").cast("long"), "firstName", F.col("total").cast("long"))
+    parts = spark.read.parquet(out).withColumn("batch_id", F.col("batch_id").cast("long"))
+    return reduce_by_key(parts, ["batch_id", "firstName"], F.col("total"), reducer).withColumn("total", F.col("total").cast("long"))
 
 
-def json_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def json_batches(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each batch's valid records as JSON lines in its own ``batch_id`` folder; returns what was written."""
     out = per_batch_job(
-        spark, "people-json-batches", _batched_lines(spark, tables_dir),
+        spark, "people-json-batches", _batched_lines(spark, tables_dir, max_files_per_trigger),
         lambda lines: parse_people(lines, keep=("batch_id",)),
         fmt="json",
     )

@@ -158,27 +158,27 @@ def running_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- batches ----
 
 
-def _per_batch_job(spark: SparkSession, tables_dir: str, name: str, transform) -> DataFrame:
-    batched = arrival_batched_stream(spark, tables_dir, "purchases", LANDED_PURCHASE_SCHEMA, HOUR)
+def _per_batch_job(spark: SparkSession, tables_dir: str, name: str, transform, max_files_per_trigger: int | None) -> DataFrame:
+    batched = arrival_batched_stream(spark, tables_dir, "purchases", LANDED_PURCHASE_SCHEMA, HOUR, max_files_per_trigger)
     return spark.read.parquet(per_batch_job(spark, name, batched, transform))
 
 
-def batch_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_row_counts(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows per arrival-hour batch; each batch's count lands in its own folder."""
     result = _per_batch_job(
         spark, tables_dir, "purchases-batch-row-counts",
-        lambda rows: rows.groupBy("batch_id", "batch_start").count(),
+        lambda rows: rows.groupBy("batch_id", "batch_start").count(), max_files_per_trigger,
     )
-    return result.select("batch_start", "count")
+    return result.groupBy("batch_start").agg(F.sum("count").alias("count"))
 
 
-def batch_item_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batch_item_totals(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per arrival-hour batch, total quantity per item within the batch only."""
     result = _per_batch_job(
         spark, tables_dir, "purchases-batch-item-totals",
-        lambda rows: rows.groupBy("batch_id", "batch_start", "item").agg(_sum_quantity()),
+        lambda rows: rows.groupBy("batch_id", "batch_start", "item").agg(_sum_quantity()), max_files_per_trigger,
     )
-    return result.select("batch_start", "item", TOTAL)
+    return result.groupBy("batch_start", "item").agg(F.sum(TOTAL).alias(TOTAL))
 
 
 # ------------------------------------------------------------ late data ----

@@ -1,9 +1,10 @@
 """Per-batch output folders.
 
-Each batch's result goes to its own folder ``<batch column>=<id>`` and a
-retried batch replaces exactly its own folders (dynamic partition overwrite),
-so retries after a failure never double a batch.  Nothing is carried from one
-batch to the next.
+Each batch's result goes to its own folder ``<batch column>=<id>``.  Rows of one
+batch may come in several micro-batches, so each micro-batch writes its part to
+a folder ``part=<micro-batch id>`` inside.  A retried micro-batch replaces
+exactly its own parts (dynamic partition overwrite): nothing is doubled, and
+what other micro-batches wrote stays.  Readers combine the parts of a batch.
 """
 
 from __future__ import annotations
@@ -13,23 +14,31 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+PART = "part"
 
-def write_batch_folders(df: DataFrame, out: str, batch_col: str, fmt: str = "parquet") -> None:
-    """Write ``df`` into one folder per value of ``batch_col``, replacing those folders.
+
+def write_batch_folders(df: DataFrame, out: str, batch_col: str, part: int, fmt: str = "parquet") -> None:
+    """Write ``df`` as part ``part`` of each batch in ``batch_col``, replacing that part.
 
     Rows are range-partitioned by batch first, so each task writes a run of
     whole batches and a micro-batch holding many batches does not write a
     file per task and batch.  The second sort key (a hash of the row) lets a
-    batch holding a large share of the rows span several tasks.
+    batch holding a large share of the rows span several tasks.  Range
+    partitioning samples its input, so the rows are kept and computed once.
     """
-    clustered = df.repartitionByRange(F.col(batch_col), F.xxhash64(*[F.col(c) for c in df.columns]))
-    (
-        clustered.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_col)
-        .format(fmt)
-        .save(out)
-    )
+    df = df.persist()
+    try:
+        clustered = df.repartitionByRange(F.col(batch_col), F.xxhash64(*[F.col(c) for c in df.columns]))
+        (
+            clustered.withColumn(PART, F.lit(part).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(batch_col, PART)
+            .format(fmt)
+            .save(out)
+        )
+    finally:
+        df.unpersist()
 
 
 def batch_folders_handler(
@@ -41,12 +50,13 @@ def batch_folders_handler(
     """A ``foreachBatch`` handler writing ``transform(batch)`` per batch folder.
 
     With ``batch_col`` the rows carry their batch number (a replayed or
-    backfilled feed, where one micro-batch may hold several whole batches);
-    without it the micro-batch id is the batch number, as on a live feed.
+    backfilled feed, where one micro-batch may hold several batches or a part
+    of one); without it the micro-batch id is the batch number, as on a live
+    feed.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch if batch_col else batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_batch_folders(transform(rows), out, batch_col or "batch_id", fmt)
+        write_batch_folders(transform(rows), out, batch_col or "batch_id", batch_id, fmt)
 
     return handle

@@ -60,12 +60,20 @@ def attach_batch_ids(
     arrival: str | Column,
     unit_seconds: int = 3600,
 ) -> DataFrame:
-    """Add ``batch_start`` and ``batch_id`` to every row of ``df`` (static or streaming)."""
+    """Add ``batch_start`` and ``batch_id`` to every row of ``df`` (static or streaming).
+
+    A stream may bring units that landed after ``batches`` was numbered.  Their
+    rows are kept: a unit after the last numbered one gets that number plus the
+    units between them, an earlier one a negative number, its distance from the last.
+    """
     arrival = F.col(arrival) if isinstance(arrival, str) else arrival
     keyed = df.withColumn("batch_start", floor_time(arrival, unit_seconds))
-    units = batches.count()
+    units, last_start, last_id = batches.agg(
+        F.count("*"), F.coalesce(F.unix_seconds(F.max("batch_start")), F.lit(0)), F.coalesce(F.max("batch_id"), F.lit(0))).first()
     side = F.broadcast(batches) if units <= _BROADCAST_MAX_UNITS else batches
-    return keyed.join(side, "batch_start", "inner")
+    distance = F.floor((F.unix_seconds("batch_start") - last_start) / unit_seconds)
+    unnumbered = F.when(distance > 0, distance + last_id).otherwise(distance)
+    return keyed.join(side, "batch_start", "left").withColumn("batch_id", F.coalesce("batch_id", unnumbered))
 
 
 class BatchReplay:

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_matches_sql
-from streamkit.plans import purchases
+from streamkit.plans import lines, people, purchases
 from streamkit.plans.common import read_table
 from streamkit.sinks.batches import batch_folders_handler
 from streamkit.sinks.jdbc import JdbcKeyedStore, JdbcTable
@@ -150,7 +150,7 @@ def test_ingest_restarts_without_loss_or_duplicates(spark, sf0001, tmp_path):
     assert stored.where(stored.time.isNull() != stored.event_date.isNull()).count() == 0
 
 
-def test_retried_batch_replaces_only_its_own_folder(spark, tmp_path):
+def test_retried_micro_batch_replaces_only_its_own_part(spark, tmp_path):
     out = str(tmp_path / "folders")
     handle = batch_folders_handler(out, lambda rows: rows, batch_col="batch_id", fmt="json")
     first = spark.createDataFrame([(0, "a"), (1, "b")], "batch_id long, word string")
@@ -159,14 +159,31 @@ def test_retried_batch_replaces_only_its_own_folder(spark, tmp_path):
     handle(retry, 1)
     handle(retry, 1)
     got = sorted((r["batch_id"], r["word"]) for r in spark.read.json(out).collect())
-    assert got == [(0, "a"), (1, "c")]
+    assert got == [(0, "a"), (1, "b"), (1, "c")]
 
 
-def test_jobs_over_an_empty_feed_return_empty_results(spark, tmp_path):
-    import os
+def test_per_batch_results_do_not_depend_on_micro_batches(spark, sf0001, tmp_path):
+    # every arrival hour is spread over three files, which are read one per micro-batch
+    for name in ("purchases", "people_lines", "socket_lines"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    assert_matches_sql(purchases.batch_row_counts(spark, folder, 1), sf0001, purchases.BATCH_ROW_COUNTS_SQL)
+    assert_matches_sql(purchases.batch_item_totals(spark, folder, 1), sf0001, purchases.BATCH_ITEM_TOTALS_SQL)
+    assert_matches_sql(people.batch_counts(spark, folder, 1), sf0001, people.BATCH_COUNTS_SQL)
+    assert_matches_sql(people.batch_name_reduce(spark, folder, max_files_per_trigger=1), sf0001, people.BATCH_NAME_REDUCE_SQL)
+    assert_matches_sql(people.json_batches(spark, folder, 1), sf0001, people.JSON_BATCHES_SQL)
+    assert_matches_sql(lines.word_batches_to_text(spark, folder, 1), sf0001, lines.WORD_BATCHES_SQL)
+
+
+def test_rows_of_hours_unknown_to_the_numbering_are_kept(spark):
+    def at(*hours):
+        return spark.createDataFrame([(dt.datetime(2024, 3, 1, h, 5),) for h in hours], "arrived_at timestamp")
 
-    from streamkit.plans import lines
+    numbered = attach_batch_ids(at(1, 2, 4, 6, 7), arrival_batches(at(2, 4), "arrived_at"), "arrived_at")
+    assert [r["batch_id"] for r in numbered.orderBy("arrived_at").collect()] == [-3, 0, 1, 3, 4]
 
+
+def test_jobs_over_an_empty_feed_return_empty_results(spark, tmp_path):
     folder = str(tmp_path / "empty")
     os.makedirs(folder)
     empty = spark.createDataFrame([], "line_id long, arrived_at timestamp, value string")

@@ -162,16 +162,19 @@ def to_relational_table(
     url: str | None = None,
     table: str = "cars",
     properties: dict[str, str] | None = None,
+    checkpoint: str | None = None,
 ) -> DataFrame:
     """Append every micro-batch's parsed cars to a relational table; return the table.
 
     The first batch creates the table; a retried batch replaces its own rows.
-    Without ``url`` an embedded Derby database in the run folder is used.
+    Give the same ``checkpoint`` to every run over the same feed: a restarted
+    run only appends what earlier runs had not.  Without ``url`` an embedded Derby database in the run folder is used.
     """
     root = run_dir(spark, "cars-relational")
     target = JdbcTable(url or derby_url(root), table, properties or (DERBY_PROPERTIES if url is None else {}))
     rows = car_stream(spark, tables_dir, keep=())
-    run_foreach_batch(rows, target.append_batches_handler(), f"{root}/checkpoint")
+    progress = checkpoint or f"{root}/checkpoint"
+    run_foreach_batch(rows, target.append_batches_handler(feed=progress), progress)
     return target.read(spark).select(*CAR_FIELDS)
 
 

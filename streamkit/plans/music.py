@@ -10,6 +10,7 @@ unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamkit.operators.joins import equi_join, prefixed, salted_equi_join, time_bounded_join
 from streamkit.plans.common import append_job, read_table, stream_table
@@ -60,6 +61,24 @@ def full_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return static_join(spark, tables_dir, "full")
 
 
+def guitar_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every band, the guitars its players own and how many of them own each.
+
+    Owners are counted before the joins, so these see one row per band and
+    guitar.  A guitar listed twice by a player counts once; unknown bands and
+    guitars give no row.
+    """
+    owned = read_table(spark, tables_dir, "guitar_players").select("id", "band", F.explode("guitars").alias("guitar"))
+    owners = owned.groupBy("band", "guitar").agg(F.count_distinct("id").alias("players"))
+    bands = read_table(spark, tables_dir, "bands").select(F.col("id").alias("band_id"), F.col("name").alias("band_name"))
+    guitars = read_table(spark, tables_dir, "guitars").select(F.col("id").alias("guitar_id"), "make", "model", "guitarType")
+    return (
+        owners.join(guitars, F.col("guitar") == F.col("guitar_id"))
+        .join(bands, F.col("band") == F.col("band_id"))
+        .select("band_id", "band_name", "guitar_id", "make", "model", "guitarType", "players")
+    )
+
+
 def semi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Players who belong to a known band; player columns only."""
     return static_join(spark, tables_dir, "left_semi")
@@ -165,3 +184,10 @@ SEMI_JOIN_SQL = f"SELECT p.* FROM ({_PLAYERS}) p WHERE p.band IN (SELECT id FROM
 ANTI_JOIN_SQL = (
     f"SELECT p.* FROM ({_PLAYERS}) p WHERE p.band IS NULL OR p.band NOT IN (SELECT id FROM bands WHERE id IS NOT NULL)"
 )
+
+GUITAR_CATALOGUE_SQL = """
+SELECT b.id AS band_id, b.name AS band_name, g.id AS guitar_id, g.make, g.model, g.guitarType, o.players
+FROM (SELECT band, guitar, COUNT(DISTINCT id) AS players
+      FROM (SELECT id, band, unnest(guitars) AS guitar FROM guitar_players) GROUP BY band, guitar) o
+JOIN bands b ON b.id = o.band JOIN guitars g ON g.id = o.guitar
+"""

@@ -82,6 +82,8 @@ def test_jdbc_append_retry_does_not_double_a_batch(spark, tmp_path):
     names = [r["Name"] for r in table.read(spark).collect()]
     assert len(names) == 4
     assert names.count("O'Brien GT") == 2
+    table.append_batches_handler(feed="another")(batch, 0)  # another feed's first batch leaves these rows alone
+    assert table.read(spark).count() == 6
 
 
 def test_keyed_upsert_keeps_the_newest_row_whatever_the_batch_order(spark, tmp_path):

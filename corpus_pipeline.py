@@ -25,9 +25,10 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality classifier finds likelier good than bad."""
+    """Documents that the quality classifier accepts; all of them if it had no labels to learn from."""
     scores = quality_scores(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return without(docs, scores.where("score < 0.5"))
+    # without labels every score is exactly 0.5, which says nothing about a text
+    return without(docs, scores.where("predicted = 0 and score <> 0.5"))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from streamkit.llm.quality import quality_scores
 
 
 def test_stages_keep_columns_and_clean_documents(spark, data_dir, tmp_path):
@@ -20,3 +21,14 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir, tmp_path):
             assert docs.where(F.col("n_chars") != F.length("text")).count() == 0
     assert counts == sorted(counts, reverse=True)
     assert counts[0] / 2 < counts[-1] < counts[0]
+
+
+def test_texts_that_the_classifier_rejects_go(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.01")
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
+    scores = quality_scores(docs, labels)
+    assert scores.where("predicted = 0 and score >= 0.5").count() > 0
+    kept = {r["doc_id"] for r in corpus_pipeline.drop_poor_texts(spark, docs, folder).collect()}
+    assert kept == {r["doc_id"] for r in scores.where("predicted = 1").collect()}
+    labels.limit(0).write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.drop_poor_texts(spark, docs, str(tmp_path)).count() == docs.count()

@@ -22,7 +22,7 @@ from streamkit.llm.wordhash import hashed_words
 from streamkit.session import run_dir
 
 BEGIN, END = 1, 2  # stand for the places before and after a text's words
-ORDER = 2
+ORDER = 3
 SHARD_KEYS = 4_000_000
 TURN = 23  # bits by which a word's hash is turned for each place in the n-gram
 

@@ -39,6 +39,13 @@ def test_model_beats_single_words(spark, documents):
     assert held[0] > held[1]
 
 
+def test_scores_depend_on_the_word_before_the_last(spark):
+    texts = ["a x b"] * 30 + ["c x d"] * 60 + ["a x d"]
+    got = perplexity_scores(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    score = {r["doc_id"]: r["score"] for r in got.collect()}
+    assert score[0] > score[90]  # though d follows x more often than b does
+
+
 def test_single_word_scores_match_brute_force(spark):
     docs = [(i, "The cat sat\non the MAT" if i % 2 else f"a cat {i}", "en", "a") for i in range(40)]
     got = perplexity_scores(spark.createDataFrame(docs + ODD, TEXTS)).collect()

@@ -101,7 +101,10 @@ def later_copies(docs: DataFrame, least_words: int) -> DataFrame:
     at = F.struct("doc", "hash", "place")
     kept = named.groupBy(interval).agg(F.min(at).alias("kept"), F.count("*").alias("n")).where("n > 1")
     later = named.join(kept, interval).where(~at.eqNullSafe(F.col("kept")))
-    covered = later.select(*DOC, F.explode(F.sequence("place", F.col("place") + F.col("length") - 1)).alias("place"))
+    # a copy may begin inside the kept one, where lines repeat at once; the lines that they share stay
+    same = F.col("kept.doc").eqNullSafe(F.col("doc")) & F.col("kept.hash").eqNullSafe(F.col("hash"))
+    begin = F.greatest("place", F.when(same, F.col("kept.place") + F.col("length")))
+    covered = later.select(*DOC, F.explode(F.sequence(begin, F.col("place") + F.col("length") - 1)).alias("place"))
     return covered.groupBy(DOC).agg(F.collect_set("place").alias("places"))
 
 
@@ -110,7 +113,7 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
 
     A run is one or more neighbouring lines with at least ``least_words`` words
     in all, alike but for white space at line ends.  Its first copy, by doc_id
-    and place, stays.  Returns every row with all its columns, ``text`` without
+    and place, stays, also the lines that a later copy shares with it.  Returns every row with all its columns, ``text`` without
     the deleted lines, and ``lines_deleted`` (with underscores in front if
     ``docs`` has such a column).
 

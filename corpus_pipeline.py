@@ -32,8 +32,14 @@ def drop_poor_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without later copies of line runs of 50 words or more; ``n_chars`` follows the text."""
-    return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Documents without later copies of line runs of 50 words or more; ``n_chars`` follows the text.
+
+    A document of which no word is left goes too; one that had no words before stays.
+    """
+    result = without_repeated_lines(docs)
+    deleted = F.col(result.columns[-1])
+    left = result.where((deleted == 0) | F.col("text").rlike(r"\S"))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

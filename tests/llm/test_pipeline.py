@@ -23,6 +23,14 @@ def test_stages_keep_columns_and_clean_documents(spark, data_dir, tmp_path):
     assert counts[0] / 2 < counts[-1] < counts[0]
 
 
+def test_documents_that_are_copies_throughout_go(spark, tmp_path):
+    text = "\n".join(f"line {i} " + "word " * 20 for i in range(4))
+    rows = [(1, text, 0), (2, text, 0), (3, text + "\nown line", 0), (4, "", 0), (5, None, 0), (6, " \n", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, str(tmp_path)).collect()}
+    assert got == {1: text, 3: "own line", 4: "", 5: None, 6: " \n"}
+
+
 def test_texts_that_the_classifier_rejects_go(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.01")
     docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))

@@ -97,7 +97,7 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFra
     parts = windows.select("window_id", "length", "size", F.posexplode(inside).alias("offset", "shingle"))
     parts = saved(parts.where(F.col("offset") <= F.col("length") - F.col("size")), "item-shingles")
     end = items.sparkSession.range(1).select(end_mark().alias("shingle"), F.lit(0).alias("size"))
-    wanted = saved(parts.select("shingle", "size").distinct().union(end).coalesce(1), "wanted")
+    wanted = saved(parts.select("shingle", "size").distinct().union(end), "wanted")
     found = saved(postings(docs.select("doc_id", F.col("text").cast("string")), wanted), "found")
     hits = saved(occurrences(found.where("size > 0"), parts), "occurrences")
     covered = hits.select("doc", "hash", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("position"))

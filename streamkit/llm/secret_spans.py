@@ -190,6 +190,15 @@ class Field:
         return tags
 
 
+def exceeds(text: str, begin: int, end: int, known: list[tuple[int, int, int]]) -> bool:
+    """Whether a stretch of ``text`` has letters or digits outside the ``known`` spans (begin, kind, end)."""
+    for start, _, stop in sorted(known):
+        if any(c.isalnum() for c in text[begin : min(start, end)]):
+            return True
+        begin = max(begin, stop)
+    return any(c.isalnum() for c in text[begin:end])
+
+
 def tags_from(spans: list[tuple[int, int, int, int]], begin: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Tags of one text's tokens where patterns found secrets."""
     tags = np.full(len(begin), OUTSIDE)
@@ -240,7 +249,8 @@ def secrets_in(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
     Returns a row per row: ``doc_id`` and ``spans``, an array of ``kind``,
     ``start`` and ``stop`` in code points (end exclusive), by start, then kind:
     ``assign``, ``access`` and ``hex`` from patterns, ``tagged`` for runs that
-    the field tags beside them.  Patterns of different kinds may overlap.
+    the field tags and the patterns do not cover.  Spans of different kinds may
+    overlap: where a pattern covers a part of a run, both are listed.
 
     A null or empty text has none.  Repeated rows get equal results, and other
     columns are ignored.  Without texts to learn from, patterns alone count.
@@ -263,7 +273,7 @@ def secrets_in(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
                 out = []
                 for i, text in enumerate(piece.column("text").to_pylist()):
                     known = [x[:3] for x in known_spans(text or "")]
-                    more = [(a, len(PATTERNS), b) for a, b in found.get(i, []) if all(b <= start or stop <= a for start, _, stop in known)]
+                    more = [(a, len(PATTERNS), b) for a, b in found.get(i, []) if exceeds(text, a, b, known)]
                     out.append([{"kind": KINDS[k], "start": a, "stop": b} for a, k, b in sorted(known + more)])
                 spans = pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("stop", pa.int64())])))
                 yield pa.RecordBatch.from_arrays([piece.column("doc_id"), spans], ["doc_id", "spans"])

@@ -79,6 +79,7 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("weight"), "message_id"))
     path = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select(F.col("message_id").alias("leaf"), "branch", "message_id")
     for jump in jumps:  # all sums of jumps reach every message above the leaf once
+        path = saved(path, "path")  # or its plan would double with every jump
         path = path.union(path.join(jump, path["message_id"] == jump["from"]).select("leaf", "branch", "to"))
     return path.join(reach.select("message_id", "depth"), "message_id")
 

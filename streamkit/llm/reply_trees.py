@@ -61,27 +61,28 @@ def read_conversation(text: str) -> list[tuple[str, str]]:
 
 def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     """The messages on the ``branches`` best root-to-leaf paths of each tree: ``leaf``, ``branch`` (from 1), ``message_id``, ``depth``."""
-    # jumps[k] leads 2^k messages up; weight and depth add up on the way to the root
-    reach = saved(messages.select("tree_id", "message_id", F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("weight"), F.lit(1).alias("depth")), "reach")
-    known = reach.select(F.col("message_id").alias("known"))
-    reach = saved(reach.join(known, reach["up"] == known["known"], "left").drop("up").withColumnRenamed("known", "up"), "reach")
-    jumps = []
-    while reach.where("up is not null").limit(1).count():
-        jumps.append(reach.where("up is not null").select(F.col("message_id").alias("from"), F.col("up").alias("to")))
-        above = reach.select(F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("weight").alias("more"), F.col("depth").alias("further"))
-        reach = saved(reach.join(above, "up", "left").select(
-            "tree_id", "message_id", F.col("next").alias("up"), (F.col("weight") + F.coalesce("more", F.lit(0.0))).alias("weight"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")), "reach")
+    reach = messages.select("tree_id", "message_id", F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("weight"), F.lit(1).alias("depth"))
+    known = messages.select(F.col("message_id").alias("known"))
+    reach = saved(reach.join(known, F.col("up") == F.col("known"), "left").select(
+        "tree_id", "message_id", F.col("known").alias("up"), "weight", "depth"), "reach")
+    # jumps[k] leads 2^k messages up; weight and depth add up on the way to the root, where a message is done
+    jumps, done = [], reach.where("up is null")
+    while not (open_ := reach.where("up is not null")).isEmpty():
+        jumps.append(open_.select(F.col("message_id").alias("from"), F.col("up").alias("to")))
+        above = done.union(open_).select(F.col("message_id").alias("via"), F.col("up").alias("next"), F.col("weight").alias("more"), F.col("depth").alias("further"))
+        reach = saved(open_.join(above, F.col("up") == F.col("via")).select(
+            "tree_id", "message_id", F.col("next").alias("up"), (F.col("weight") + F.col("more")).alias("weight"), (F.col("depth") + F.col("further")).alias("depth")), "reach")
+        done = done.union(reach.where("up is null"))
         if len(jumps) > 40:
             raise ValueError("messages answer each other in a circle")
     answered = messages.select(F.col("parent_id").alias("message_id")).where("message_id is not null").distinct()
-    leaves = reach.join(answered, "message_id", "left_anti")
+    leaves = done.join(answered, "message_id", "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("weight"), "message_id"))
-    path = leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select(F.col("message_id").alias("leaf"), "branch", "message_id")
-    for jump in jumps:  # all sums of jumps reach every message above the leaf once
-        path = saved(path, "path")  # or its plan would double with every jump
-        path = path.union(path.join(jump, path["message_id"] == jump["from"]).select("leaf", "branch", "to"))
-    return path.join(reach.select("message_id", "depth"), "message_id")
+    path = saved(leaves.withColumn("branch", rank).where(F.col("branch") <= branches).select(F.col("message_id").alias("leaf"), "branch", "message_id"), "path")
+    for jump in reversed(jumps):  # all sums of jumps reach every message above the leaf once
+        further = path.join(jump, F.col("message_id") == F.col("from")).select("leaf", "branch", F.col("to").alias("message_id"))
+        path = path.union(saved(further, "path"))
+    return path.join(done.select("message_id", "depth"), "message_id")
 
 
 def conversations_of(messages: DataFrame, branches: int = 1, learnt: str = "assistant") -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from streamkit.functions.fields import FieldSpec, parse_fields
 
@@ -23,6 +23,21 @@ def _cols(names: Iterable[str | Column]) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
+_JSON_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_JSON_NESTED = rf'[\[{{](?:[^"\[\]{{}}]|{_JSON_TEXT}|[\[{{](?:[^"\[\]{{}}]|{_JSON_TEXT})*+[\]}}])*+[\]}}]'
+_JSON_MEMBER = rf'\s*+{_JSON_TEXT}\s*+:\s*+(?:{_JSON_TEXT}|{_JSON_NESTED}|[^",\[\]{{}}]++)\s*+'
+
+
+def _json_text_field(value: Column, json: Column, name: str) -> Column:
+    """A text field from its variant: text as it is, a number as it was written, null for all other types."""
+    kind = F.schema_of_variant(value)
+    key = "".join(f"\\{c}" if not c.isalnum() and c.isascii() else c for c in name)
+    # the last member of that name counts; members before it may hold values nested two deep
+    written = F.regexp_extract(json, rf'^\s*+\{{(?:{_JSON_MEMBER},)*\s*+"{key}"\s*+:\s*+(-?[0-9][0-9.eE+-]*+)', 1)
+    text = F.variant_get(value, "$", "string")
+    return F.when(kind == "STRING", text).when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.coalesce(F.nullif(written, F.lit("")), text))
+
+
 def parse_json_column(
     df: DataFrame, column: str, schema: StructType, keep: Sequence[str | Column] = ()
 ) -> DataFrame:
@@ -30,13 +45,22 @@ def parse_json_column(
 
     Keys match case-sensitively and other keys are ignored.  A missing, null
     or wrongly typed value makes only that field null; a number where text is
-    expected keeps its JSON text; a line that is not a JSON object gives a row
-    of nulls.  No line is dropped and none fails the job.
+    expected keeps its JSON text; a line that is not one JSON object, with
+    nothing after it, gives a row of nulls.  No line is dropped and none fails
+    the job.
     """
     kept = _cols(keep)
-    parsed = df.select(*kept, F.from_json(F.col(column), schema, _JSON_OPTIONS).alias("_r"))
-    names = [c for c in parsed.columns if c != "_r"]
-    return parsed.select(*names, *[F.col("_r").getField(f.name).alias(f.name) for f in schema.fields])
+    # text fields are read as variants, which know the type of their value
+    loose = StructType([StructField(f.name, VariantType() if isinstance(f.dataType, StringType) else f.dataType) for f in schema.fields])
+    # as the only entry of an array, an object with anything after it is no valid JSON
+    entries = F.from_json(F.concat(F.lit("["), F.col(column), F.lit("]")), ArrayType(loose), _JSON_OPTIONS)
+    parsed = df.select(*kept, F.col(column).alias("_json"), entries.alias("_e"))
+    parsed = parsed.withColumn("_r", F.when(F.size("_e") == 1, F.get("_e", F.lit(0))))
+    names = [c for c in parsed.columns if c not in ("_json", "_e", "_r")]
+    fields = [F.col("_r").getField(f.name) for f in schema.fields]
+    return parsed.select(*names, *[
+        (_json_text_field(value, F.col("_json"), f.name) if isinstance(f.dataType, StringType) else value).alias(f.name)
+        for f, value in zip(schema.fields, fields, strict=True)])
 
 
 def parse_delimited(
@@ -89,11 +113,6 @@ def filter_not_equal(df: DataFrame, column: str, value: object) -> DataFrame:
     return df.where(F.col(column) != F.lit(value))
 
 
-def filter_equal(df: DataFrame, column: str, value: object) -> DataFrame:
-    """Rows whose ``column`` equals ``value`` exactly."""
-    return df.where(F.col(column) == F.lit(value))
-
-
 def filter_above(df: DataFrame, column: str, threshold: object, null_as: object | None = None) -> DataFrame:
     """Rows with ``column > threshold``; ``null_as`` stands in for a missing value."""
     value = F.col(column) if null_as is None else F.coalesce(F.col(column), F.lit(null_as))
@@ -113,8 +132,3 @@ def explode_tokens(df: DataFrame, tokens: Column, name: str = "word", keep: Sequ
 def explode_columns(df: DataFrame, columns: Sequence[str], name: str = "name") -> DataFrame:
     """One row per listed column of every row, duplicates kept."""
     return df.select(F.explode(F.array(*[F.col(c) for c in columns])).alias(name))
-
-
-def with_upsert_order(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``_order``, a struct that sorts rows by recency for last-write-wins."""
-    return df.withColumn("_order", F.struct(*[F.col(c) for c in order]))

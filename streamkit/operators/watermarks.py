@@ -1,24 +1,20 @@
-"""Watermark semantics of a micro-batch stream, evaluated over a whole table.
+"""Which rows of a landed feed were late when they came.
 
-A watermarked windowed aggregation in append mode works batch by batch:
+A watermarked windowed aggregation works batch by batch:
 
 * the watermark in force for batch ``b`` is the largest event time seen in
   all earlier batches minus the delay (the first batch has none);
 * a row is late, and dropped, when its *window* has already closed, i.e. the
   window's end is at or before its batch's watermark - not when the row's own
-  time is behind the watermark;
-* a window is emitted once, when its end is at or before the watermark, so
-  after the last batch exactly the windows ending at or before the final
-  watermark (largest event time overall minus the delay) have been emitted.
-
-When the batch of every row is known (a landed feed with its arrival times
-or batch numbers), these rules can be evaluated for all batches in one
-distributed pass instead of replaying thousands of micro-batches one after
-another.  This module does that: the per-batch maxima are one aggregate,
-the running maximum over earlier batches is a two-level prefix maximum (per
-chunk of batches, then over chunks), and rows meet their batch's watermark
-through a join on the batch key.  ``streamkit.streaming.watermarks`` runs the
-same rules live with Spark's stateful operators.
+  time is behind the watermark.
+
+A landed feed tells the batch of every row, by its arrival time or batch
+number, so late rows of all batches can be found in one distributed pass: the
+per-batch maxima are one aggregate, the running maximum over earlier batches
+is a two-level prefix maximum (per chunk of batches, then over chunks), and
+rows meet their batch's watermark through a join on the batch key.  The
+windows themselves are counted by Spark's stateful operator; see
+``streamkit.streaming.watermarks``.
 """
 
 from __future__ import annotations
@@ -85,47 +81,6 @@ def classify_late_rows(
     return joined.withColumn("late", late)
 
 
-def final_watermark(rows: DataFrame, time: str, delay_seconds: int) -> Column:
-    """The watermark after the last batch, as a literal (one scalar aggregate)."""
-    latest = rows.agg(F.max(time)).head()[0]
-    if latest is None:
-        return F.lit(None).cast("timestamp")
-    return F.timestamp_micros(F.unix_micros(F.lit(latest)) - F.lit(delay_seconds * _MICROS))
-
-
-def emitted_window_aggregate(
-    rows: DataFrame,
-    batch_order: str,
-    time: str,
-    window_seconds: int,
-    delay_seconds: int,
-    keys: Sequence[str],
-    aggs: Sequence[Column],
-) -> DataFrame:
-    """``start, end, *keys, *aggs`` for the windows an append-mode query has emitted.
-
-    Only rows that were not late count, and only windows closed by the final
-    watermark appear - each exactly once.
-    """
-    classified = classify_late_rows(rows, batch_order, time, window_seconds, delay_seconds)
-    closed_by = final_watermark(rows, time, delay_seconds)
-    counted = classified.where(~F.col("late") & (F.col("window_end") <= closed_by))
-    grouped = counted.groupBy("window_start", "window_end", *keys).agg(*aggs)
-    return grouped.withColumnRenamed("window_start", "start").withColumnRenamed("window_end", "end")
-
-
-def late_rows(
-    rows: DataFrame,
-    batch_order: str,
-    time: str,
-    window_seconds: int,
-    delay_seconds: int,
-) -> DataFrame:
-    """The rows a watermarked window aggregation drops, each with its batch's watermark."""
-    classified = classify_late_rows(rows, batch_order, time, window_seconds, delay_seconds)
-    return classified.where(F.col("late")).drop("window_start", "window_end", "late")
-
-
 def watermark_audit(
     rows: DataFrame,
     batch_order: str,

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamkit.functions.time import floor_time
@@ -89,6 +89,16 @@ def sliding_from_partials(
     return summed.select("start", end.alias("end"), *keys, total)
 
 
+def session_aggregate(df: DataFrame, time: str, gap_seconds: int, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """``*keys, session_start, session_end, *aggs`` per session: events of a key at most ``gap_seconds`` apart.
+
+    A session begins and ends with its first and last event.
+    """
+    bounds = [F.min(time).alias("session_start"), F.max(time).alias("session_end")]
+    grouped = df.where(F.col(time).isNotNull()).groupBy(*keys, F.session_window(time, _interval(gap_seconds)).alias("_w")).agg(*bounds, *aggs)
+    return grouped.drop("_w")
+
+
 def order_by_window_then_total(df: DataFrame, total: str, tie: Sequence[str] = ()) -> DataFrame:
     """Sort by window start, then total descending (nulls last), then ``tie``."""
     return df.orderBy(F.col("start").asc(), F.col(total).desc_nulls_last(), *[F.col(t).asc_nulls_first() for t in tie])
@@ -97,8 +107,8 @@ def order_by_window_then_total(df: DataFrame, total: str, tie: Sequence[str] = (
 def top_per_window(df: DataFrame, total: str, window_key: str = "start") -> DataFrame:
     """Rows whose non-null ``total`` equals the largest in their window; ties all kept.
 
-    The input is already aggregated (one row per window and item), so one
-    shuffle on the window key brings each window's candidates together.
+    The largest total is an ordinary aggregate, found within each task before
+    the shuffle, so a window with very many items is never gathered in one place.
     """
-    best = F.max(total).over(Window.partitionBy(window_key))
-    return df.where(F.col(total).isNotNull()).withColumn("_best", best).where(F.col(total) == F.col("_best")).drop("_best")
+    best = df.groupBy(F.col(window_key).alias("_window")).agg(F.max(total).alias("_best"))
+    return df.join(best, (F.col(window_key) == F.col("_window")) & (F.col(total) == F.col("_best"))).select(df.columns)

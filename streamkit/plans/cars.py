@@ -20,7 +20,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from streamkit.functions.text import unicode_upper
 from streamkit.operators.records import conform_schema, filter_above, filter_not_equal, parse_json_column
 from streamkit.plans.common import append_job, complete_job, publish_job, read_table, stream_table
-from streamkit.session import run_dir
+from streamkit.session import job_dir
 from streamkit.sinks.jdbc import JdbcKeyedStore, JdbcTable
 from streamkit.sinks.rows import KeyedChunkWriter, read_keyed_chunks
 from streamkit.sinks.topics import encode_messages
@@ -170,7 +170,7 @@ def to_relational_table(
     Give the same ``checkpoint`` to every run over the same feed: a restarted
     run only appends what earlier runs had not.  Without ``url`` an embedded Derby database in the run folder is used.
     """
-    root = run_dir(spark, "cars-relational")
+    root = job_dir(spark, "cars-relational")
     target = JdbcTable(url or derby_url(root), table, properties or (DERBY_PROPERTIES if url is None else {}))
     rows = car_stream(spark, tables_dir, keep=())
     progress = checkpoint or f"{root}/checkpoint"
@@ -199,7 +199,7 @@ def keyed_upsert(
     The newest record per name (by arrival, then record id) wins, a null
     horsepower included; records without a name are not stored.
     """
-    root = run_dir(spark, "cars-keyed-upsert")
+    root = job_dir(spark, "cars-keyed-upsert")
     store = JdbcKeyedStore(
         url or derby_url(root), table, key="Name", values=["Horsepower"], order=["arrived_at", "record_id"],
         column_types=_STORE_TYPES, properties=properties or (DERBY_PROPERTIES if url is None else {}),
@@ -215,17 +215,18 @@ def row_writer(spark: SparkSession, tables_dir: str) -> DataFrame:
     The writer is opened per partition and micro-batch and closed afterwards
     (also on failure); the store keeps the newest record per name.
     """
-    root = run_dir(spark, "cars-row-writer")
+    root = job_dir(spark, "cars-row-writer")
     store = f"{root}/store"
-    rows = car_stream(spark, tables_dir, keep=("record_id", "arrived_at")).select("Name", "Horsepower", "arrived_at", "record_id")
+    rows = car_stream(spark, tables_dir, keep=("record_id", "arrived_at")).select(
+        "Name", "Horsepower", F.unix_micros("arrived_at").alias("arrived_at"), "record_id")
     # Ship the writer class by value so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[KeyedChunkWriter.__module__])
-    writer = KeyedChunkWriter(store.removeprefix("file:"), rows.columns)
+    writer = KeyedChunkWriter(store, rows.columns)
     query = rows.writeStream.foreach(writer).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    schema = "Name string, Horsepower bigint, arrived_at timestamp, record_id bigint"
+    schema = "Name string, Horsepower bigint, arrived_at bigint, record_id bigint"
     return read_keyed_chunks(spark, store, StructType.fromDDL(schema), "Name", ["arrived_at", "record_id"]).select("Name", "Horsepower")
 
 

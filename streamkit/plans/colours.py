@@ -10,12 +10,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from streamkit.functions.fields import FieldSpec
 from streamkit.operators import watermarks
 from streamkit.operators.records import parse_delimited
 from streamkit.operators.windows import window_aggregate
 from streamkit.plans.common import complete_job, read_table, stream_table
+from streamkit.session import job_dir
+from streamkit.sinks.latest import LatestTable
+from streamkit.sources.replay import BatchReplay
+from streamkit.streaming.run import read_sink, start_update
+from streamkit.streaming.watermarks import split_late_rows, start_watermarked, watermarked_window_aggregate
 
 # Positional fields of a colour event line.
 COLOUR_FIELDS = [FieldSpec("created", "epoch_millis"), FieldSpec("color")]
@@ -37,26 +44,36 @@ def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_colours(read_table(spark, tables_dir, "colour_events"), keep=("event_no", "batch_no"))
 
 
+SLICES = 2  # micro-batches of a backfill; its result does not depend on them
+
+
+def start_watermark_counts(events: DataFrame, out: str, checkpoint: str, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS) -> StreamingQuery:
+    """Start counting streamed events per window and colour; each window is written once, when it closes."""
+    counts = watermarked_window_aggregate(events, "created", window_seconds, delay_seconds, ["color"], [F.count(F.lit(1)).alias("count")])
+    return start_watermarked(counts, out, checkpoint)
+
+
 def watermark_counts(
     spark: SparkSession, tables_dir: str, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS
 ) -> DataFrame:
     """Events per window and colour as emitted by an append-mode query with a watermark.
 
-    Late rows are dropped by their window (its end at or before the batch's
+    Late rows are set aside by their window (its end at or before the batch's
     watermark), and each window is emitted once, when it closes.
     """
-    counts = watermarks.emitted_window_aggregate(
-        _events(spark, tables_dir), "batch_no", "created", window_seconds, delay_seconds,
-        ["color"], [F.count(F.lit(1)).alias("count")],
-    )
-    return counts.select("start", "end", "color", "count")
+    root = job_dir(spark, "colour-watermark-counts")
+    _, timely = split_late_rows(_events(spark, tables_dir), "batch_no", "created", window_seconds, delay_seconds, root)
+    replay = BatchReplay(timely.drop("watermark"), root, batch_col="batch_no", slices=SLICES)
+    replay.run(lambda events: start_watermark_counts(events, f"{root}/out", f"{root}/checkpoint", window_seconds, delay_seconds))
+    return read_sink(spark, f"{root}/out", "start timestamp, end timestamp, color string, count long")
 
 
 def late_rows(
     spark: SparkSession, tables_dir: str, window_seconds: int = WINDOW_SECONDS, delay_seconds: int = DELAY_SECONDS
 ) -> DataFrame:
-    """The events the watermarked count drops, with the watermark that dropped them."""
-    late = watermarks.late_rows(_events(spark, tables_dir), "batch_no", "created", window_seconds, delay_seconds)
+    """The table of events that the watermarked count drops, with the watermark that dropped them."""
+    root = job_dir(spark, "colour-late-rows")
+    late, _ = split_late_rows(_events(spark, tables_dir), "batch_no", "created", window_seconds, delay_seconds, root)
     return late.select("event_no", "batch_no", "created", "color", "watermark")
 
 
@@ -75,6 +92,24 @@ def window_counts_complete(spark: SparkSession, tables_dir: str, window_seconds:
     return complete_job(spark, "colour-window-counts", counts)
 
 
+def start_window_counts_update(lines: DataFrame, table: LatestTable, checkpoint: str, window_seconds: int = WINDOW_SECONDS) -> StreamingQuery:
+    """Start counting streamed lines per window and colour; each batch writes only the counts that it changed."""
+    counts = window_aggregate(parse_colours(lines), "created", window_seconds, [F.count(F.lit(1)).alias("count")], keys=["color"])
+    return start_update(counts, table, checkpoint)
+
+
+def window_counts_update(spark: SparkSession, tables_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Events per window and colour, kept up to date in a table in which a new count replaces the earlier one.
+
+    There is no watermark: every event counts, however late.
+    """
+    root = job_dir(spark, "colour-window-counts-update")
+    table = LatestTable(spark, f"{root}/counts", ["start", "end", "color"], StructType.fromDDL("start timestamp, end timestamp, color string, count long"))
+    lines = read_table(spark, tables_dir, "colour_events").select("batch_no", "line")
+    BatchReplay(lines, root, batch_col="batch_no", slices=SLICES).run(lambda stream: start_window_counts_update(stream, table, f"{root}/checkpoint", window_seconds))
+    return table.read()
+
+
 # ----------------------------------------------------------- reference SQL ----
 # DuckDB statements over ``colour_events``; times are epoch milliseconds.
 
@@ -115,3 +150,4 @@ SELECT make_timestamp(ms // 2000 * 2000000) AS "start", make_timestamp((ms // 20
        COUNT(*) AS "count"
 FROM ({VALID_EVENTS_SQL}) GROUP BY ms // 2000, color
 """
+WINDOW_COUNTS_UPDATE_SQL = WINDOW_COUNTS_COMPLETE_SQL

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from streamkit.session import run_dir
+from streamkit.session import job_dir
 from streamkit.sinks.batches import batch_folders_handler
 from streamkit.sinks.topics import publish, read_landed_messages
 from streamkit.sources.files import parquet_stream, read_parquet
 from streamkit.sources.replay import arrival_batches, attach_batch_ids
-from streamkit.streaming.run import AVAILABLE_NOW, Trigger, run_append, run_complete, run_foreach_batch
+from streamkit.streaming.run import AVAILABLE_NOW, Trigger, run_append, run_complete, run_foreach_batch, run_to_end
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -39,7 +39,7 @@ def complete_job(
     trigger: Trigger = AVAILABLE_NOW,
 ) -> DataFrame:
     """Run a complete-mode aggregation to its end; return its newest snapshot."""
-    root = run_dir(spark, name)
+    root = job_dir(spark, name)
     return run_complete(aggregate, f"{root}/out", f"{root}/checkpoint", trigger, finish)
 
 
@@ -51,7 +51,7 @@ def append_job(
     partition_by: list[str] | None = None,
 ) -> DataFrame:
     """Run an append-mode query to its end; return every row its file sink committed."""
-    root = run_dir(spark, name)
+    root = job_dir(spark, name)
     return run_append(rows, f"{root}/out", f"{root}/checkpoint", trigger, partition_by)
 
 
@@ -69,7 +69,7 @@ def per_batch_job(
     from one batch to the next.  Returns the output folder.  A batch that came
     in several micro-batches has a part from each, which the reader combines.
     """
-    root = run_dir(spark, name)
+    root = job_dir(spark, name)
     out = f"{root}/out"
     handler = batch_folders_handler(out, transform, batch_col="batch_id", fmt=fmt)
     run_foreach_batch(batched, handler, f"{root}/checkpoint", trigger)
@@ -106,12 +106,10 @@ def publish_job(
 
     Without ``bootstrap_servers`` the topic is landed as files in the run folder.
     """
-    root = run_dir(spark, name)
+    root = job_dir(spark, name)
     landed = None if bootstrap_servers else f"{root}/topic"
     query = publish(messages, topic, f"{root}/checkpoint", bootstrap_servers, landed, trigger)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(query, trigger)
     if bootstrap_servers:
         published = (
             spark.read.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)

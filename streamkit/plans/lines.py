@@ -78,7 +78,7 @@ def word_batches_to_text(spark: SparkSession, tables_dir: str, max_files_per_tri
         lambda lines: words(lines, keep=("batch_id",)).select(F.col("word").alias("value"), "batch_id"),
         fmt="text",
     )
-    written = spark.read.text(out)
+    written = spark.read.option("lineSep", "\n").text(out)  # a carriage return belongs to its token
     return written.select(F.col("batch_id").cast("long"), F.col("value").alias("word"))
 
 

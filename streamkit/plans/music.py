@@ -9,12 +9,16 @@ unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.operators.joins import equi_join, prefixed, salted_equi_join, time_bounded_join
 from streamkit.plans.common import append_job, read_table, stream_table
-from streamkit.session import scoped_conf
+from streamkit.session import job_dir, scoped_conf
+from streamkit.sources.replay import BatchReplay
+from streamkit.streaming.run import read_sink, start_append
 
 PLAYER_COLUMNS = ["player_id", "player_name", "band", "guitars"]
 BAND_COLUMNS = ["band_id", "band_name", "hometown", "year"]
@@ -115,39 +119,59 @@ def stream_static_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
 SALT_BUCKETS = 8
 
 
-def stream_stream_inner(spark: SparkSession, tables_dir: str, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+SLICES = 2  # micro-batches of a backfill
+
+
+def _joined_feeds(
+    spark: SparkSession, tables_dir: str, name: str, join: Callable[[DataFrame, DataFrame], DataFrame], slices: int
+) -> DataFrame:
+    """Stream both tables in order of arrival and ``join`` them; returns all joined rows.
+
+    Both feeds are cut at the same arrival hours, so neither runs ahead of the
+    other and no row comes after a watermark that the other feed has set.
+    """
+    root = job_dir(spark, f"players-bands-{name}")
+    players = read_table(spark, tables_dir, "guitar_players").select("id", "name", "band", "guitars", "arrived_at", F.lit(True).alias("player"))
+    bands = read_table(spark, tables_dir, "bands").select("id", "name", "hometown", "year", "arrived_at", F.lit(False).alias("player"))
+    hour = F.floor(F.unix_seconds("arrived_at") / 3600).cast("long")
+    replay = BatchReplay(players.unionByName(bands, allowMissingColumns=True).withColumn("hour", hour), root, "hour", slices=slices)
+
+    def result() -> DataFrame:
+        sides = players_view(replay.stream().where("player"), with_arrival=True), bands_view(replay.stream().where("not player"), with_arrival=True)
+        return join(*sides).select(*PLAYER_COLUMNS + BAND_COLUMNS)
+
+    with scoped_conf(spark, spark__sql__streaming__multipleWatermarkPolicy="max"):
+        replay.run(lambda _: start_append(result(), f"{root}/out", f"{root}/checkpoint"))
+    return read_sink(spark, f"{root}/out", result().schema)
+
+
+def stream_stream_inner(spark: SparkSession, tables_dir: str, salt_buckets: int = SALT_BUCKETS, slices: int = SLICES) -> DataFrame:
     """Players and bands both streamed and joined across batches; no time bound.
 
     Without a watermark every row stays in state for the life of the query,
     so a pair is found whichever half arrives first.  A band with very many
     players has them spread over ``salt_buckets`` state partitions.
     """
-    players = players_view(stream_table(spark, tables_dir, "guitar_players"))
-    bands = bands_view(stream_table(spark, tables_dir, "bands"))
-    joined = salted_equi_join(players, bands, "band", "band_id", "inner", salt_buckets)
-    return append_job(spark, "players-bands-stream-stream", joined.select(*PLAYER_COLUMNS + BAND_COLUMNS))
+    return _joined_feeds(
+        spark, tables_dir, "stream-stream",
+        lambda players, bands: salted_equi_join(players, bands, "band", "band_id", "inner", salt_buckets), slices)
 
 
 def stream_stream_outer(
-    spark: SparkSession, tables_dir: str, how: str = "left", delay: str = "1 hour", bound_seconds: int = 86_400
+    spark: SparkSession, tables_dir: str, how: str = "left", delay: str = "1 hour", bound_seconds: int = 86_400, slices: int = SLICES
 ) -> DataFrame:
     """Outer join (``left``, ``right`` or ``full``) of the player and band streams within ``bound_seconds``.
 
-    Both streams carry a watermark of ``delay`` on their arrival time.  The
-    query's watermark follows the faster stream, so state older than the
-    bound is released as soon as either side has moved past it, and a row
+    Both streams carry a watermark of ``delay`` on their arrival time, and the
+    later of the two counts.  State older than the bound is released, and a row
     without a match is emitted with nulls for the other side at that point.
     """
-    players = players_view(stream_table(spark, tables_dir, "guitar_players"), with_arrival=True)
-    bands = bands_view(stream_table(spark, tables_dir, "bands"), with_arrival=True)
-    joined = time_bounded_join(
-        players.withWatermark("player_arrived_at", delay),
-        bands.withWatermark("band_arrived_at", delay),
-        "band", "band_id", "player_arrived_at", "band_arrived_at", bound_seconds, how,
-        salt_buckets=SALT_BUCKETS if how == "left" else None,
-    )
-    with scoped_conf(spark, spark__sql__streaming__multipleWatermarkPolicy="max"):
-        return append_job(spark, f"players-bands-stream-stream-{how}", joined.select(*PLAYER_COLUMNS + BAND_COLUMNS))
+    return _joined_feeds(
+        spark, tables_dir, f"stream-stream-{how}",
+        lambda players, bands: time_bounded_join(
+            players.withWatermark("player_arrived_at", delay), bands.withWatermark("band_arrived_at", delay),
+            "band", "band_id", "player_arrived_at", "band_arrived_at", bound_seconds, how,
+            salt_buckets=SALT_BUCKETS if how == "left" else None), slices)
 
 
 def stream_stream_left(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
@@ -85,6 +85,19 @@ def high_income(spark: SparkSession, tables_dir: str, threshold: int = 80_000) -
     return filter_above(people(spark, tables_dir), "salary", threshold)
 
 
+def record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each person's details, from when it was valid and until when.
+
+    A line starts a new version if any of its fields differs from the person's
+    line before it, by arrival and then line id.  The current version has no end.
+    """
+    fields = PERSON_SCHEMA.fieldNames()
+    lines = parse_people(read_table(spark, tables_dir, "people_lines"), keep=("line_id", "arrived_at"))
+    order = Window.partitionBy("id").orderBy("arrived_at", "line_id")
+    changed = lines.withColumn("_before", F.lag(F.struct(*fields)).over(order)).where(~F.struct(*fields).eqNullSafe(F.col("_before")))
+    return changed.select("line_id", *fields, F.col("arrived_at").alias("valid_from"), F.lead("arrived_at").over(order).alias("valid_to"))
+
+
 # --------------------------------------------------------------- batches ----
 
 
@@ -183,3 +196,13 @@ JOIN ({VALID_PEOPLE_SQL}) v USING (line_id)
 BATCH_NAME_COUNTS_SQL = f'SELECT batch_id, firstName, COUNT(*) AS "count" FROM ({_BATCHED_VALID}) GROUP BY 1, 2'
 BATCH_NAME_REDUCE_SQL = f"SELECT batch_id, firstName, COUNT(*) AS total FROM ({_BATCHED_VALID}) GROUP BY 1, 2"
 JSON_BATCHES_SQL = f"SELECT batch_id, {_PERSON} FROM ({_BATCHED_VALID})"
+RECORD_HISTORY_SQL = f"""
+WITH v AS ({VALID_PEOPLE_SQL}),
+     n AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY arrived_at, line_id) AS k FROM v),
+     c AS (SELECT n.* FROM n LEFT JOIN n b ON n.id = b.id AND b.k = n.k - 1
+           WHERE b.id IS NULL OR (n.firstName, n.middleName, n.lastName, n.gender, n.birthDate, n.ssn, n.salary)
+                 IS DISTINCT FROM (b.firstName, b.middleName, b.lastName, b.gender, b.birthDate, b.ssn, b.salary))
+SELECT line_id, {_PERSON}, make_timestamp(epoch_us(arrived_at)) AS valid_from,
+       make_timestamp(epoch_us(lead(arrived_at) OVER (PARTITION BY id ORDER BY k))) AS valid_to
+FROM c
+"""

@@ -11,12 +11,14 @@ is a group of its own.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from streamkit.functions.time import floor_time, utc_date
-from streamkit.operators import watermarks
 from streamkit.operators.windows import (
     bucket_partials,
     order_by_window_then_total,
@@ -32,9 +34,20 @@ from streamkit.plans.common import (
     read_table,
     stream_table,
 )
-from streamkit.session import run_dir
+from streamkit.session import job_dir
+from streamkit.sinks.latest import LatestTable
 from streamkit.sources.replay import BatchReplay, arrival_batches, attach_batch_ids
-from streamkit.streaming.run import AVAILABLE_NOW, Trigger, read_latest_snapshot, start_append, start_complete
+from streamkit.streaming.run import (
+    AVAILABLE_NOW,
+    Trigger,
+    read_latest_snapshot,
+    read_sink,
+    run_to_end,
+    start_append,
+    start_complete,
+    start_update,
+)
+from streamkit.streaming.watermarks import split_late_rows, start_watermarked, watermarked_window_aggregate
 
 # Declared schema of a purchase record, and of a landed purchase row.
 PURCHASE_SCHEMA = StructType(
@@ -192,24 +205,100 @@ def _rows_with_batch_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.withColumn("_batch", F.floor(F.unix_seconds(floor_time(F.col("arrived_at"), HOUR)) / HOUR).cast("long"))
 
 
+SLICES = 2  # micro-batches of a backfill; its result does not depend on them
+
+
 def watermarked_item_totals(spark: SparkSession, tables_dir: str, delay_seconds: int = WATERMARK_DELAY) -> DataFrame:
     """Per item and day, the total an append-mode query with a watermark emits.
 
     Batches are arrival hours.  Rows whose day had closed by their batch's
-    watermark are dropped, and only days closed by the final watermark are
-    emitted, once each.
+    watermark are set aside; the others run through Spark's stateful
+    aggregation, which writes each day once, when it closes, and then forgets it.
     """
-    rows = _rows_with_batch_order(spark, tables_dir)
-    return watermarks.emitted_window_aggregate(rows, "_batch", "time", DAY, delay_seconds, ["item"], [_sum_quantity()])
+    root = job_dir(spark, "purchases-watermarked-item-totals")
+    _, timely = split_late_rows(_rows_with_batch_order(spark, tables_dir), "_batch", "time", DAY, delay_seconds, root)
+    out, checkpoint = f"{root}/out", f"{root}/checkpoint"
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        return start_watermarked(watermarked_window_aggregate(stream, "time", DAY, delay_seconds, ["item"], [_sum_quantity()]), out, checkpoint)
+
+    BatchReplay(timely.select("_batch", "time", "item", "quantity"), root, "_batch", slices=SLICES).run(start)
+    return read_sink(spark, out, f"start timestamp, end timestamp, item string, {TOTAL} long")
+
+
+def hourly_item_totals(spark: SparkSession, tables_dir: str, delay_seconds: int = WATERMARK_DELAY) -> DataFrame:
+    """Running total per item and hour in a table in which a new total replaces the earlier one.
+
+    Each micro-batch writes only the totals that it changed.  An hour is closed,
+    and its state released, once the watermark passes its end; later rows for it
+    are set aside.
+    """
+    root = job_dir(spark, "purchases-hourly-item-totals")
+    _, timely = split_late_rows(_rows_with_batch_order(spark, tables_dir), "_batch", "time", HOUR, delay_seconds, root)
+    table = LatestTable(spark, f"{root}/totals", ["start", "end", "item"], StructType.fromDDL(f"start timestamp, end timestamp, item string, {TOTAL} long"))
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        return start_update(watermarked_window_aggregate(stream, "time", HOUR, delay_seconds, ["item"], [_sum_quantity()]), table, f"{root}/checkpoint")
+
+    BatchReplay(timely.select("_batch", "time", "item", "quantity"), root, "_batch", slices=SLICES).run(start)
+    return table.read()
 
 
 def late_rows_quarantine(spark: SparkSession, tables_dir: str, delay_seconds: int = WATERMARK_DELAY) -> DataFrame:
-    """The purchase rows the watermarked daily item totals drop, with the watermark that dropped them."""
-    rows = _rows_with_batch_order(spark, tables_dir)
-    late = watermarks.late_rows(rows, "_batch", "time", DAY, delay_seconds)
+    """The table of purchase rows the watermarked daily item totals drop, with the watermark that dropped them."""
+    root = job_dir(spark, "purchases-late-rows")
+    late, _ = split_late_rows(_rows_with_batch_order(spark, tables_dir), "_batch", "time", DAY, delay_seconds, root)
     return late.select("id", "time", "item", "quantity", "arrived_at", "watermark")
 
 
+# ------------------------------------------------------------ redelivery ----
+
+LEDGER_COLUMNS = LANDED_PURCHASE_SCHEMA.fieldNames()
+
+
+def ledger_handler(root: str) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` handler that writes each purchase once to ``root/ledger`` and its redeliveries to ``root/repeats``.
+
+    Rows are first counted by their values, so an id that holds a large share of
+    them is reduced before the shuffle.  Micro-batches must come in order of
+    arrival; one that is tried again replaces what it wrote.
+    """
+    # smaller values come first and nulls last
+    place = F.struct("arrived_at", F.isnull("time"), "time", F.isnull("item"), "item", F.isnull("quantity"), "quantity")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy(LEDGER_COLUMNS).agg(F.count("*").alias("n")).withColumn("place", place)
+        first = counted.where("id is not null").groupBy(F.col("id").alias("_id")).agg(F.min("place").alias("first"))
+        earlier = read_sink(batch.sparkSession, f"{root}/ledger", "id string, batch long").where(F.col("batch") < batch_id)
+        new = first.join(earlier, F.col("_id") == F.col("id"), "left_anti")
+        kept = F.when(F.col("id").isNull(), F.col("n")).otherwise((F.col("first").isNotNull() & (F.col("place") == F.col("first"))).cast("long"))
+        judged = counted.join(new, F.col("id") == F.col("_id"), "left").withColumn("kept", F.coalesce(kept, F.lit(0).cast("long"))).persist()
+        try:
+            for name, copies in (("ledger", F.col("kept")), ("repeats", F.col("n") - F.col("kept"))):
+                rows = judged.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+                rows.select(LEDGER_COLUMNS).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        finally:
+            judged.unpersist()
+
+    return handle
+
+
+def deduplicated_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase once, from a feed that delivers some again; the rows set aside are in a table beside it.
+
+    Rows with one id are one purchase, of which the first delivery counts.  Rows
+    without an id cannot be told apart and all stay.
+    """
+    root = job_dir(spark, "purchases-ledger")
+    handler = ledger_handler(root)
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        return stream.writeStream.foreachBatch(handler).option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start()
+
+    BatchReplay(_rows_with_batch_order(spark, tables_dir), root, "_batch", slices=SLICES).run(start)
+    return read_sink(spark, f"{root}/ledger", LANDED_PURCHASE_SCHEMA)
+
+
 # ------------------------------------------------------ replay and ingest ----
 
 
@@ -222,7 +311,7 @@ def table_replay(spark: SparkSession, tables_dir: str, batches_per_slice: int =
     table = read_table(spark, tables_dir, "purchases")
     numbered = attach_batch_ids(table, arrival_batches(table, "arrived_at", HOUR), "arrived_at", HOUR)
     columns = ["batch_id", "id", "time", "item", "quantity", "arrived_at"]
-    root = run_dir(spark, "purchases-table-replay")
+    root = job_dir(spark, "purchases-table-replay")
     replay = BatchReplay(numbered.select(*columns), root, batches_per_slice=batches_per_slice)
     out, checkpoint = f"{root}/out", f"{root}/checkpoint"
     replay.run(lambda stream: start_append(stream, out, checkpoint))
@@ -260,16 +349,10 @@ def ingest_to_table(
     Give the same ``out`` and ``checkpoint`` to every run of the same ingest:
     a restarted run only appends what earlier runs had not committed.
     """
-    root = run_dir(spark, "purchases-ingest")
+    root = job_dir(spark, "purchases-ingest")
     target, progress = out or f"{root}/out", checkpoint or f"{root}/checkpoint"
     query = start_ingest(purchase_stream(spark, tables_dir), target, progress, trigger)
-    if trigger.stops_by_itself:
-        query.awaitTermination()
-    else:
-        query.processAllAvailable()
-        query.stop()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(query, trigger)
     schema = with_event_date(purchase_stream(spark, tables_dir)).schema
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
@@ -284,7 +367,7 @@ def restart_resume(spark: SparkSession, tables_dir: str, stop_after_slices: int
     """
     table = read_table(spark, tables_dir, "purchases")
     numbered = attach_batch_ids(table, arrival_batches(table, "arrived_at", HOUR), "arrived_at", HOUR)
-    root = run_dir(spark, "purchases-restart-resume")
+    root = job_dir(spark, "purchases-restart-resume")
     replay = BatchReplay(numbered.select(*LANDED_PURCHASE_SCHEMA.fieldNames(), "batch_id"), root, batches_per_slice=batches_per_slice)
     out, checkpoint = f"{root}/out", f"{root}/checkpoint"
 
@@ -362,25 +445,32 @@ SELECT make_timestamp(epoch_us(arrived_at) // {_HOUR_US} * {_HOUR_US}) AS batch_
 FROM purchases GROUP BY 1, 2
 """
 
-_CLASSIFIED_SQL = f"""
+def _classified_sql(window_us: str) -> str:
+    return f"""
 WITH r AS (SELECT *, epoch_us(arrived_at) // {_HOUR_US} AS b, epoch_us(time) AS t FROM purchases),
      bm AS (SELECT b, MAX(t) AS m FROM r WHERE t IS NOT NULL GROUP BY b),
      wm AS (SELECT b, MAX(m) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 7200000000 AS w
             FROM bm),
-     c AS (SELECT r.*, r.t // {_DAY_US} AS d, wm.w,
-                  (wm.w IS NOT NULL AND (r.t // {_DAY_US} + 1) * {_DAY_US} <= wm.w) AS late
+     c AS (SELECT r.*, r.t // {window_us} AS d, wm.w,
+                  (wm.w IS NOT NULL AND (r.t // {window_us} + 1) * {window_us} <= wm.w) AS late
            FROM r JOIN wm USING (b) WHERE r.t IS NOT NULL),
      fin AS (SELECT MAX(t) - 7200000000 AS f FROM r)
 """
 
-WATERMARKED_ITEM_TOTALS_SQL = _CLASSIFIED_SQL + f"""
+WATERMARKED_ITEM_TOTALS_SQL = _classified_sql(_DAY_US) + f"""
 SELECT make_timestamp(d * {_DAY_US}) AS "start", make_timestamp((d + 1) * {_DAY_US}) AS "end", item,
        SUM(quantity)::BIGINT AS totalQuantity
 FROM c, fin WHERE NOT late AND (d + 1) * {_DAY_US} <= fin.f
 GROUP BY d, item
 """
 
-LATE_ROWS_QUARANTINE_SQL = _CLASSIFIED_SQL + """
+HOURLY_ITEM_TOTALS_SQL = _classified_sql(_HOUR_US) + f"""
+SELECT make_timestamp(d * {_HOUR_US}) AS "start", make_timestamp((d + 1) * {_HOUR_US}) AS "end", item,
+       SUM(quantity)::BIGINT AS totalQuantity
+FROM c WHERE NOT late GROUP BY d, item
+"""
+
+LATE_ROWS_QUARANTINE_SQL = _classified_sql(_DAY_US) + """
 SELECT id, make_timestamp(t) AS time, item, quantity, make_timestamp(epoch_us(arrived_at)) AS arrived_at,
        make_timestamp(w) AS watermark
 FROM c WHERE late
@@ -402,3 +492,9 @@ SELECT id, make_timestamp(epoch_us(time)) AS time, item, quantity, make_timestam
        CAST(make_timestamp(epoch_us(time) // {_DAY_US} * {_DAY_US}) AS DATE) AS event_date
 FROM purchases
 """
+
+LEDGER_SQL = """
+SELECT id, make_timestamp(epoch_us(time)) AS time, item, quantity, make_timestamp(epoch_us(arrived_at)) AS arrived_at
+FROM purchases
+QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY arrived_at, time NULLS LAST, item NULLS LAST, quantity NULLS LAST) = 1
+"""

@@ -34,6 +34,31 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str) -> str:
+    """The folder that holds a streaming job's progress and results.
+
+    With ``spark.streamkit.jobs.dir`` set it is the folder ``name`` in there, the
+    same for every run: a job that is started again continues where it stopped
+    and repeats nothing.  Otherwise every run starts afresh in a new folder.
+    """
+    jobs = spark.conf.get("spark.streamkit.jobs.dir", None)
+    return f"{jobs.rstrip('/')}/{name}" if jobs else run_dir(spark, name)
+
+
+def listed(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``, on whatever store it is; none if it does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in store.listStatus(folder)] if store.exists(folder) else []
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever store it is."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isFile()
+
+
 @contextlib.contextmanager
 def scoped_conf(spark: SparkSession, **settings: str) -> Iterator[None]:
     """Set SQL settings for the body only, restoring the previous values.

@@ -15,9 +15,10 @@ wide-column store) implement the same three methods.
 from __future__ import annotations
 
 import json
-import os
+import uuid
 from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,29 +30,29 @@ class KeyedChunkWriter:
 
     Values are written as values - a name with quotes or apostrophes is stored
     unchanged - and a chunk only becomes visible when ``close`` commits it.
-    ``root`` must be a folder every executor can write (a shared mount).
+    ``root`` is a folder on a store that every executor reaches, such as a
+    shared mount, HDFS or an object store; give timestamps as numbers.
     """
 
     def __init__(self, root: str, columns: Sequence[str]) -> None:
-        self.root = root
+        self.root = f"file://{root.removeprefix('file:')}" if root.startswith("file:/") and "://" not in root else root
         self.columns = list(columns)
         self._file = None
-        self._tmp = None
-        self._final = None
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        folder = os.path.join(self.root, f"epoch={epoch_id}")
-        os.makedirs(folder, exist_ok=True)
-        self._final = os.path.join(folder, f"part-{partition_id:05d}.json")
-        if os.path.exists(self._final):
+        self._store, root = fs.FileSystem.from_uri(self.root)
+        folder = f"{root}/epoch={epoch_id}"
+        self._final = f"{folder}/part-{partition_id:05d}.json"
+        if self._store.get_file_info(self._final).type == fs.FileType.File:
             return False  # stored by an earlier attempt of this micro-batch
-        self._tmp = os.path.join(folder, f".part-{partition_id:05d}.json.{os.getpid()}.tmp")
-        self._file = open(self._tmp, "w", encoding="utf-8")
+        self._store.create_dir(folder, recursive=True)
+        self._tmp = f"{folder}/.part-{partition_id:05d}.json.{uuid.uuid4().hex}.tmp"
+        self._file = self._store.open_output_stream(self._tmp)
         return True
 
     def process(self, row) -> None:
         record = {c: row[c] for c in self.columns}
-        self._file.write(json.dumps(record, ensure_ascii=False, default=str) + "\n")
+        self._file.write((json.dumps(record, ensure_ascii=False) + "\n").encode())
 
     def close(self, error) -> None:
         if self._file is None:
@@ -59,9 +60,9 @@ class KeyedChunkWriter:
         self._file.close()
         self._file = None
         if error is None:
-            os.replace(self._tmp, self._final)
+            self._store.move(self._tmp, self._final)
         else:
-            os.remove(self._tmp)
+            self._store.delete_file(self._tmp)
 
 
 def read_keyed_chunks(

@@ -14,11 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-
-def _local_path(path: str) -> str | None:
-    if "://" in path and not path.startswith("file://"):
-        return None
-    return path.removeprefix("file://")
+from streamkit.session import is_file
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -42,8 +38,7 @@ def parquet_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = _local_path(path)
-    if local is not None and os.path.isfile(local):
+    if is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -59,13 +54,16 @@ def json_stream(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.readStream.schema(schema).json(path)
 
 
-def text_stream(spark: SparkSession, path: str) -> DataFrame:
-    """Stream text files as one ``value: string`` row per line.
+def text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream text files as one ``value: string`` row per line, which ends at a line feed.
 
     This is the file-backed form of a socket line feed: same schema, but
     replayable and fault tolerant.
     """
-    return spark.readStream.text(path)
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path)
 
 
 def csv_stream(

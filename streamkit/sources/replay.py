@@ -27,7 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from streamkit.functions.time import floor_time
-from streamkit.session import work_root
+from streamkit.session import listed, work_root
+from streamkit.streaming.run import AVAILABLE_NOW, run_to_end
 
 
 def arrival_batches(
@@ -79,11 +80,16 @@ def attach_batch_ids(
 class BatchReplay:
     """Replay ``table`` as a stream in order of its ``batch_id`` column.
 
-    ``batches_per_slice`` whole batches are published per micro-batch (all of
-    them at once when ``None``).  The table is staged once, partitioned by
-    slice; publishing a slice copies only that slice's partition into the
-    landing folder, so the input is scanned once however many slices there
-    are, and nothing passes through the driver.
+    ``batches_per_slice`` whole batches, or an even share if ``slices`` is
+    given, are published per micro-batch (all of them at once with neither).
+    The table is staged once under ``root``, partitioned by slice; publishing a
+    slice copies only that slice's partition into the landing folder, so the
+    input is scanned once however many slices there are, and nothing passes
+    through the driver.
+
+    All progress is in ``root``: a replay created there again, in this process
+    or another, takes over the staged slices and goes on after the last
+    published one.
     """
 
     def __init__(
@@ -92,19 +98,26 @@ class BatchReplay:
         root: str,
         batch_col: str = "batch_id",
         batches_per_slice: int | None = None,
+        slices: int | None = None,
     ) -> None:
         self.spark: SparkSession = table.sparkSession
         self.schema = table.schema
-        self.batch_col = batch_col
         self.landing = f"{root}/landing"
         self.staging = f"{root}/staging"
-        bounds = table.agg(F.min(batch_col), F.max(batch_col)).head()
-        first, last = (bounds[0], bounds[1]) if bounds[0] is not None else (0, -1)
-        width = batches_per_slice or max(1, last - first + 1)
-        self.slices: list[tuple[int, int]] = [(lo, min(lo + width, last + 1)) for lo in range(first, last + 1, width)]
-        slice_no = F.floor((F.col(batch_col) - F.lit(first)) / F.lit(width)).cast("long")
-        table.withColumn("_slice", slice_no).write.partitionBy("_slice").parquet(self.staging)
-        self.published = 0
+        if "_SUCCESS" not in listed(self.spark, self.staging):
+            first, last = table.agg(F.min(batch_col), F.max(batch_col)).head()
+            span = 1 if first is None else last - first + 1
+            width = batches_per_slice or -(-span // (slices or 1))
+            slice_no = F.coalesce(F.floor((F.col(batch_col) - F.lit(first)) / F.lit(width)).cast("long"), F.lit(0).cast("long"))
+            table.withColumn("_slice", slice_no).write.mode("overwrite").partitionBy("_slice").parquet(self.staging)
+        self.slices = sorted(int(n.removeprefix("_slice=")) for n in listed(self.spark, self.staging) if n.startswith("_slice="))
+        published = {n for n in listed(self.spark, self.landing) if "_SUCCESS" in listed(self.spark, f"{self.landing}/{n}")}
+        self.published = sum(self._folder(i) in published for i in range(len(self.slices)))
+        self._unfinished = self.published > 0  # the last slice may not have been processed
+
+    @staticmethod
+    def _folder(number: int) -> str:
+        return f"slice={number:06d}"
 
     def stream(self) -> DataFrame:
         """The landing folder as a stream with the table's schema."""
@@ -119,8 +132,8 @@ class BatchReplay:
         if self.published >= len(self.slices):
             return False
         staged = self.spark.read.schema(StructType(self.schema.fields + [StructField("_slice", LongType())])).parquet(self.staging)
-        rows = staged.where(F.col("_slice") == self.published).drop("_slice")
-        rows.write.mode("errorifexists").parquet(f"{self.landing}/slice={self.published:06d}")
+        rows = staged.where(F.col("_slice") == self.slices[self.published]).drop("_slice")
+        rows.write.mode("overwrite").parquet(f"{self.landing}/{self._folder(self.published)}")
         self.published += 1
         return True
 
@@ -133,14 +146,13 @@ class BatchReplay:
 
         ``start_query`` builds and starts the query on the replay stream; it must
         use the ``availableNow`` trigger and the same checkpoint every time.
-        Returns the number of slices run.
+        Returns the number of slices published.
         """
+        if self._unfinished:
+            run_to_end(start_query(self.stream()), AVAILABLE_NOW)
+            self._unfinished = False
         done = 0
         while (slices is None or done < slices) and self.publish_next():
-            query = start_query(self.stream())
-            query.awaitTermination()
-            error = query.exception()
-            if error is not None:
-                raise error
+            run_to_end(start_query(self.stream()), AVAILABLE_NOW)
             done += 1
         return done

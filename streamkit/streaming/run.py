@@ -9,23 +9,26 @@ DataFrame from what the sink committed:
   checkpoint adds no duplicates;
 * complete mode hands every trigger's full result to ``foreachBatch``, which
   writes it as a new snapshot folder ``snapshot=<batch id>``; readers take the
-  newest one, and a retried batch rewrites its own snapshot.
+  newest one, and a retried batch rewrites its own snapshot;
+* update mode hands over only the rows that a trigger changed, which replace
+  earlier ones in a :class:`~streamkit.sinks.latest.LatestTable`.
 
 Every query gets its own checkpoint folder; two queries never share one.
 """
 
 from __future__ import annotations
 
-import re
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from streamkit.session import listed
+from streamkit.sinks.latest import LatestTable
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -60,8 +63,18 @@ class Trigger:
 AVAILABLE_NOW = Trigger("available_now")
 
 
-def _finish(query: StreamingQuery, trigger: Trigger, timeout: float | None) -> None:
-    if trigger.stops_by_itself:
+def run_to_end(query: StreamingQuery, trigger: Trigger, timeout: float | None = None) -> None:
+    """Wait until ``query`` has processed what is there, stop it, and raise its error if it had one.
+
+    A continuous query never says that it is done.  It is stopped once its
+    source has brought nothing new between two of its checkpoints, or after
+    ``timeout`` seconds, for a source that never pauses.  Queries with other
+    triggers fail if they have not caught up by then.
+    """
+    if trigger.kind == "continuous":
+        _wait_for_pause(query, timeout)
+        query.stop()
+    elif trigger.stops_by_itself:
         if query.awaitTermination(timeout) is False:
             query.stop()
             raise TimeoutError(f"the stream has not ended after {timeout} seconds")
@@ -73,6 +86,20 @@ def _finish(query: StreamingQuery, trigger: Trigger, timeout: float | None) -> N
         raise error
 
 
+def _wait_for_pause(query: StreamingQuery, timeout: float | None) -> None:
+    started, before = time.monotonic(), None
+    while query.isActive and (timeout is None or time.monotonic() - started < timeout):
+        progress = query.lastProgress
+        if progress is not None:
+            now = progress["batchId"], [source["endOffset"] for source in progress["sources"]]
+            if before is not None and now[0] != before[0]:
+                if now[1] == before[1]:
+                    return
+                before = now
+            before = before or now
+        time.sleep(0.2)
+
+
 def start_append(
     df: DataFrame,
     out: str,
@@ -107,12 +134,16 @@ def run_append(
     """Run an append-mode query to its end and return what its sink holds."""
     spark = df.sparkSession
     query = start_append(df, out, checkpoint, trigger, partition_by=partition_by)
-    _finish(query, trigger, timeout)
-    try:
-        return spark.read.schema(df.schema).parquet(out).select(*df.columns)
-    except AnalysisException:
-        # No batch ever ran (the source had no files), so the sink wrote nothing.
-        return spark.createDataFrame([], df.schema)
+    run_to_end(query, trigger, timeout)
+    return read_sink(spark, out, df.schema)
+
+
+def read_sink(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
+    """What an append-mode query has committed to ``out``; empty if no batch ever ran."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not listed(spark, out):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(out).select(*schema.fieldNames())
 
 
 def _snapshot_writer(
@@ -156,18 +187,15 @@ def start_complete(
 def read_latest_snapshot(spark: SparkSession, out: str, schema: StructType | None = None) -> DataFrame:
     """The newest complete snapshot written by :func:`start_complete`.
 
-    The newest snapshot id comes from the file listing alone; only that
-    snapshot's files are then read.  Before any snapshot exists the result is
-    empty (with ``schema`` when given).
+    Only folder names are listed, and only the newest finished snapshot is
+    read.  Before there is one the result is empty, of the given ``schema``.
     """
-    try:
-        snapshots = spark.read.parquet(out)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-    ids = {int(m.group(1)) for f in snapshots.inputFiles() if (m := re.search(r"/snapshot=(\d+)/", f))}
-    return snapshots.where(F.col("snapshot") == max(ids)).drop("snapshot")
+    ids = sorted((int(name.removeprefix("snapshot=")) for name in listed(spark, out) if name.startswith("snapshot=")), reverse=True)
+    for snapshot in ids:
+        path = f"{out}/snapshot={snapshot}"
+        if "_SUCCESS" in listed(spark, path):
+            return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return spark.createDataFrame([], schema or StructType())
 
 
 def run_complete(
@@ -181,12 +209,18 @@ def run_complete(
     """Run a complete-mode query to its end and return its newest snapshot."""
     spark = df.sparkSession
     query = start_complete(df, out, checkpoint, trigger, finish)
-    _finish(query, trigger, timeout)
+    run_to_end(query, trigger, timeout)
     empty = spark.createDataFrame([], df.schema)
     schema = (finish(empty) if finish is not None else empty).schema
     return read_latest_snapshot(spark, out, schema)
 
 
+def start_update(df: DataFrame, table: LatestTable, checkpoint: str, trigger: Trigger = AVAILABLE_NOW) -> StreamingQuery:
+    """Start an update-mode query: each micro-batch writes only the rows it changed, which replace earlier ones in ``table``."""
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(table.update_handler())
+    return trigger.apply(writer).start()
+
+
 def run_foreach_batch(
     df: DataFrame,
     handle: Callable[[DataFrame, int], None],
@@ -206,4 +240,4 @@ def run_foreach_batch(
         .foreachBatch(handle)
     )
     query = trigger.apply(writer).start()
-    _finish(query, trigger, timeout)
+    run_to_end(query, trigger, timeout)

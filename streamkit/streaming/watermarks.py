@@ -11,8 +11,12 @@ largest event time of batches before ``n`` minus the delay, and a row is
 late when its window ends at or before it.  Spark applies that rule when
 ``spark.sql.streaming.statefulOperator.allowMultiple`` is false (newer
 releases otherwise drop late rows one batch later); :func:`start_watermarked`
-sets it for the query it starts.  ``streamkit.operators.watermarks`` evaluates
-the same rule over a landed table in one pass.
+sets it for the query it starts.
+
+A backfill need not replay every small batch of the past one after another.
+:func:`split_late_rows` first sets aside the rows that were late when they came.
+The others are on time in any larger batch too, so they can run through the
+stateful query in a few ordered slices, with the result that the live stream had.
 """
 
 from __future__ import annotations
@@ -24,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamkit.functions.time import floor_time
-from streamkit.session import scoped_conf
+from streamkit.operators.watermarks import classify_late_rows
+from streamkit.session import listed, scoped_conf
 from streamkit.streaming.run import AVAILABLE_NOW, Trigger, start_append
 
 _MICROS = 1_000_000
@@ -84,3 +89,20 @@ def late_rows_handler(
         late.write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
 
     return handle
+
+
+def split_late_rows(
+    rows: DataFrame, batch_order: str, time: str, window_seconds: int, delay_seconds: int, root: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write late and timely rows of a landed feed to tables of their own under ``root``; return both, late ones first.
+
+    ``batch_order`` is the number of the batch in which a row came.  Both tables
+    have ``watermark``, the one in force for that batch.  Rows without a time
+    fall in no window and are in neither.
+    """
+    spark = rows.sparkSession
+    classified = classify_late_rows(rows, batch_order, time, window_seconds, delay_seconds).drop("window_start", "window_end")
+    if "_SUCCESS" not in listed(spark, f"{root}/judged"):
+        classified.write.mode("overwrite").partitionBy("late").parquet(f"{root}/judged")
+    judged = spark.read.schema(classified.schema).parquet(f"{root}/judged")
+    return judged.where("late").drop("late"), judged.where("not late").drop("late")

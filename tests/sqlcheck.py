@@ -34,6 +34,8 @@ def _cell(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v).hex()
     if isinstance(v, (int, np.integer, float, np.floating, decimal.Decimal)) and not isinstance(v, bool):
         return repr(round(float(v), 6))
     return str(v)

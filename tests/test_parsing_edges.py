@@ -26,3 +26,24 @@ def test_lenient_json_is_refused(spark, line):
     schema = StructType([StructField("Name", StringType()), StructField("Weight", DoubleType())])
     got = parse_json_column(spark.createDataFrame([(line,)], "line string"), "line", schema).first()
     assert (got["Name"], got["Weight"]) == (None, None)
+
+
+@pytest.mark.parametrize("line, expected", [
+    ('{"Name":"a"}  ', "a"),
+    ('{"Name":"a"} trailing', None),
+    ('{"Name":"a"} {"Name":"b"}', None),
+    ('{"Name":"a"},{"Name":"b"}', None),
+    ('[{"Name":"a"}]', None),
+    ('{"Name":true}', None),
+    ('{"Name":{"a": 1}}', None),
+    ('{"Name":1.50}', "1.50"),
+    ('{"Name":1e3}', "1e3"),
+    ('{"x":{"Name":2.5},"y":"\\"Name\\":7","Name":7.10,"z":1}', "7.10"),
+    ('{"name":"a"}', None),
+    ("", None),
+    (None, None),
+])
+def test_text_fields_keep_text_and_numbers_as_written(spark, line, expected):
+    schema = StructType([StructField("Name", StringType())])
+    rows = parse_json_column(spark.createDataFrame([(line,)], "line string"), "line", schema).collect()
+    assert [r["Name"] for r in rows] == [expected]

@@ -100,6 +100,9 @@ def test_keyed_upsert_keeps_the_newest_row_whatever_the_batch_order(spark, tmp_p
     store.upsert(early)  # a retried batch
     got = {(r["Name"], r["Horsepower"]) for r in store.read(spark).collect()}
     assert got == {("a", None), ("b", 7)}
+    # made-up names that differ in white space and case alone are different keys
+    store.upsert(spark.createDataFrame([("vw", 1, t1, 1), ("vw ", 2, t1, 2), ("VW", 3, t1, 3)], schema))
+    assert {(r["Name"], r["Horsepower"]) for r in store.read(spark).collect()} == got | {("vw", 1), ("vw ", 2), ("VW", 3)}
 
 
 def test_row_writer_lifecycle(tmp_path):

@@ -13,10 +13,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamkit.operators import watermarks
-from streamkit.plans.colours import parse_colours
+from streamkit.plans.colours import parse_colours, start_watermark_counts
 from streamkit.sources.replay import BatchReplay
 from streamkit.streaming.run import run_foreach_batch
-from streamkit.streaming.watermarks import late_rows_handler, start_watermarked, watermarked_window_aggregate
+from streamkit.streaming.watermarks import late_rows_handler, split_late_rows, start_watermarked, watermarked_window_aggregate
 
 BASE_MS = 1_710_460_800_000  # 2024-03-15 00:00:00 UTC, a multiple of 2 seconds
 
@@ -57,10 +57,7 @@ def _second(ts):
 @pytest.mark.parametrize("name", sorted(SEQUENCES))
 def test_table_evaluation_matches_hand_worked_outcome(spark, name):
     events = parse_colours(_events(spark, name), keep=("event_no", "batch_no"))
-    counts = watermarks.emitted_window_aggregate(events, "batch_no", "created", 2, 2, ["color"], [F.count(F.lit(1)).alias("n")])
-    assert {(_second(r["start"]), r["color"]) for r in counts.collect()} == EMITTED[name]
-    assert all(r["n"] == 1 for r in counts.collect())
-    late = watermarks.late_rows(events, "batch_no", "created", 2, 2).collect()
+    late = watermarks.classify_late_rows(events, "batch_no", "created", 2, 2).where("late").collect()
     assert sorted((_second(r["created"]), r["color"]) for r in late) == DROPPED[name]
     audit = watermarks.watermark_audit(events, "batch_no", "created", 2, 2)
     assert audit.agg(F.sum("late_rows")).head()[0] == len(DROPPED[name])
@@ -90,5 +87,18 @@ def test_live_stream_emits_the_same_windows(spark, tmp_path, name):
     assert sorted((_second(r["created"]), r["color"]) for r in late) == DROPPED[name]
 
 
+@pytest.mark.parametrize("slices", [1, 3])
+@pytest.mark.parametrize("name", sorted(SEQUENCES))
+def test_backfill_in_few_slices_emits_the_same_windows(spark, tmp_path, name, slices):
+    root = str(tmp_path / uuid.uuid4().hex)
+    events = parse_colours(_events(spark, name), keep=("event_no", "batch_no"))
+    late, timely = split_late_rows(events, "batch_no", "created", 2, 2, root)
+    assert sorted((_second(r["created"]), r["color"]) for r in late.collect()) == DROPPED[name]
+    BatchReplay(timely, root, "batch_no", slices=slices).run(lambda stream: start_watermark_counts(stream, f"{root}/out", f"{root}/checkpoint"))
+    emitted = spark.read.parquet(f"{root}/out").collect()
+    assert {(_second(r["start"]), r["color"]) for r in emitted} == EMITTED[name]
+    assert len(emitted) == len(EMITTED[name]) and all(r["count"] == 1 for r in emitted)
+
+
 def _start_quarantine(events, handler, checkpoint):
     return events.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

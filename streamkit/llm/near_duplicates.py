@@ -4,14 +4,15 @@ Every text becomes the set of its word shingles, and every distinct set gets a
 MinHash signature.  Sets are posted under each pair of coordinate and value;
 two sets that share at least ``least_matches`` coordinates are candidates.
 As in a set-similarity join, each set is looked up only under its rarest
-``coordinates - least_matches + 1`` pairs: sets with enough matches must meet
-in one of these, so the long lists made by common passages are skipped.
+``coordinates - least_matches + EXTRA`` pairs: sets with enough matches must meet
+in EXTRA of these, so the long lists made by common passages are skipped.
 Candidates are confirmed on the full shingle sets.
 
 Groups of copies never produce all their pairs.  Copies of one set are one
-node.  Each set is first compared with the most central set it meets, which
-joins it to a bundle of likely relatives.  Only sets that this did not link are
-compared further: pair by pair in small bundles, block by block in large ones.
+node.  In a few rounds each set is compared with the most central set that it
+meets outside its own bundle, which joins bundles of likely relatives.  Only
+sets that this did not link are compared further: pair by pair in small bundles,
+block by block in large ones.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ from streamkit.llm.wordhash import hashed_words, mix, shingles
 COORDINATES = 64
 LARGE = 64  # sets in a bundle that is compared in blocks instead of pairs
 MEMBERS, VISITORS = 256, 1024  # sets in a block
+RELATED = 20  # equal coordinates of sets that share a bundle
+EXTRA = 4  # lists in which sets with enough matches meet
 LEAST_MATCHES = 36  # of 64; a pair at similarity 0.8 has fewer about once in 200,000 times
 
 
@@ -92,7 +95,7 @@ def rare_postings(sets: DataFrame, coordinates: int, least_matches: int) -> Data
         .withColumn("shared", F.count("*").over(own))
         .withColumn("weight", F.sum("n").over(own))
         # pairs that no other set has come first in the order of rarity
-        .where(F.col("place") + coordinates - F.col("shared") <= coordinates - least_matches + 1)
+        .where(F.col("place") + coordinates - F.col("shared") <= coordinates - least_matches + EXTRA)
         .select("coordinate", "value", "set_id", "weight")
     )
 
@@ -132,52 +135,77 @@ def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFra
 
 
 def central_pairs(postings: DataFrame) -> DataFrame:
-    """Each set with the most central set among those it meets (``a``, ``b``)."""
-    heads = postings.groupBy("coordinate", "value").agg(F.max(F.struct("weight", "set_id")).alias("head"))
-    met = postings.join(heads, ["coordinate", "value"]).where(F.col("set_id") != F.col("head.set_id"))
-    return met.groupBy(F.col("set_id").alias("a")).agg(F.max("head").alias("head")).select("a", F.col("head.set_id").alias("b"))
-
-
-def places(sets: DataFrame, bundles: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each set with the most central set of another bundle among those it meets (``a``, ``b``, and their bundles ``x``, ``y``)."""
+    key = ["coordinate", "value"]
+    central = F.struct("weight", "set_id", "bundle")
+    first = postings.groupBy(key).agg(F.max(central).alias("first"))
+    posted = postings.join(first, key)
+    # the first head's own bundle takes the most central set of the others
+    second = posted.where(F.col("bundle") != F.col("first.bundle")).groupBy(key).agg(F.max(central).alias("second"))
+    met = posted.join(second, key).withColumn("head", F.when(F.col("bundle") == F.col("first.bundle"), F.col("second")).otherwise(F.col("first")))
+    return met.groupBy(F.col("set_id").alias("a"), F.col("bundle").alias("x")).agg(F.max("head").alias("head")).select(
+        "a", F.col("head.set_id").alias("b"), "x", F.col("head.bundle").alias("y"))
+
+
+def moved(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with each ``bundle`` replaced by the component that it is in."""
+    found = components.select(F.col("node").alias("bundle"), "component")
+    return rows.join(found, "bundle", "left").withColumn("bundle", F.coalesce("component", "bundle")).select(rows.columns)
+
+
+def bundled(postings: DataFrame, sets: DataFrame, least_matches: int) -> tuple[DataFrame, DataFrame]:
+    """Gather sets that are likely relatives: each set's ``bundle``, and the pairs ``a``, ``b`` that joined them.
+
+    Every round compares each set with one set of another bundle; ``RELATED``
+    equal coordinates join the bundles.  So a group of copies grows together in
+    a few rounds, whose work is linear in its size.  The rounds end when they join
+    little more; what is left over is compared exactly afterwards.  Only pairs
+    with ``least_matches`` equal coordinates are returned.
+    """
+    bundles, pairs = sets.select("set_id", F.col("set_id").alias("bundle")), None
+    postings = postings.withColumn("bundle", F.col("set_id"))
+    while True:
+        near = saved(enough_matches(central_pairs(postings), sets, min(RELATED, least_matches)), "central")
+        n = near.count()
+        first = n if pairs is None else first
+        alike = near.where(F.col("matches") >= least_matches).select("a", "b")
+        pairs = alike if pairs is None else pairs.union(alike)
+        if n:
+            joined = connected_components(near.select(F.col("x").alias("a"), F.col("y").alias("b")))
+            bundles = saved(moved(bundles, joined), "bundles")
+        if 10 * n <= first:
+            return bundles, pairs
+        postings = saved(moved(postings, joined), "postings")
+
+
+def places(bundles: DataFrame, groups: DataFrame) -> DataFrame:
     """Each set with its ``bundle`` (and the bundle's size ``n``), its ``grp``, and whether that is the bundle's ``main`` group."""
-    placed = (
-        sets.select("set_id")
-        .join(bundles.select(F.col("node").alias("set_id"), F.col("component").alias("bundle")), "set_id", "left")
-        .join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("grp")), "set_id", "left")
-        .select("set_id", F.coalesce("bundle", "set_id").alias("bundle"), F.coalesce("grp", "set_id").alias("grp"))
-    )
+    found = groups.select(F.col("node").alias("set_id"), F.col("component").alias("grp"))
+    placed = bundles.join(found, "set_id", "left").select("set_id", "bundle", F.coalesce("grp", "set_id").alias("grp"))
     sizes = placed.groupBy("bundle", "grp").agg(F.count("*").alias("size")).groupBy("bundle").agg(
         F.sum("size").alias("n"), F.max(F.struct("size", "grp")).alias("largest"))
     return placed.join(sizes, "bundle").select("set_id", "bundle", "grp", "n", (F.col("grp") == F.col("largest.grp")).alias("main"))
 
 
-def meetings(postings: DataFrame, placed: DataFrame) -> DataFrame:
+def visits(postings: DataFrame, bundles: DataFrame) -> DataFrame:
     """Where sets of different bundles meet: set ``a`` and the ``bundle``, the larger of the two, with its size ``n``.
 
     Posting lists are first reduced to the bundles in them, so a list costs no
-    more than its length times the number of other bundles in it.
+    more than its length times the number of other bundles in it.  A set and a
+    bundle must meet in ``EXTRA`` lists, as a set and one with enough matches do.
     """
     key = ["coordinate", "value"]
-    posted = postings.join(placed, "set_id").select(*key, "set_id", "bundle", "n")
+    sizes = bundles.groupBy("bundle").agg(F.count("*").alias("n"))
+    posted = postings.select(*key, "set_id").join(bundles, "set_id").select(*key, "set_id", "bundle")
     mixed = posted.groupBy(key).agg(F.min("bundle").alias("low"), F.max("bundle").alias("high")).where("low < high").select(key)
-    posted = posted.join(mixed, key)
+    posted = posted.join(mixed, key).join(sizes, "bundle")
     present = posted.select(*key, "bundle", "n").distinct()
     own = posted.select(*key, F.col("set_id").alias("a"), F.col("bundle").alias("own"), F.col("n").alias("own_n"))
-    return own.join(present, key).where("own_n < n or (own_n = n and own < bundle)").select(*key, "a", "bundle", "n")
-
-
-def small_pairs(met: DataFrame, postings: DataFrame, placed: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of sets in different groups that meet across small bundles or share one."""
-    key = ["coordinate", "value"]
-    posted = postings.join(placed, "set_id").select(*key, F.col("set_id").alias("b"), "bundle")
-    across = met.where(F.col("n") < LARGE).join(posted, [*key, "bundle"]).select("a", "b")
-    small = placed.where(F.col("n") < LARGE)
-    left = small.where("not main").select(F.col("set_id").alias("a"), "bundle", F.col("grp").alias("g"))
-    inside = left.join(small, "bundle").where("g <> grp").select("a", F.col("set_id").alias("b"))
-    return across.union(inside).distinct()
+    met = own.join(present, key).where("own_n < n or (own_n = n and own < bundle)")
+    return met.groupBy("a", "bundle", "n").agg(F.count("*").alias("lists")).where(F.col("lists") >= EXTRA).drop("lists")
 
 
-def links_into_large(met: DataFrame, placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+def links_into_large(visits: DataFrame, placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
     """Links of sets into large bundles, found block by block without making pairs.
 
     Sets that meet a large bundle from outside, and those in it but not in its
@@ -186,7 +214,7 @@ def links_into_large(met: DataFrame, placed: DataFrame, full: DataFrame, percent
     sets, and returns for each visitor one link to each group it is linked with.
     """
     large = F.col("n") >= LARGE
-    visits = met.where(large).select("a", "bundle", "n").union(placed.where(large & ~F.col("main")).select("set_id", "bundle", "n")).distinct()
+    visits = visits.where(large).union(placed.where(large & ~F.col("main")).select("set_id", "bundle", "n")).distinct()
     blocks = visits.groupBy("bundle", "n").agg(F.count("*").alias("visitors")).select(
         "bundle", F.ceil(F.col("n") / MEMBERS).alias("m"), F.ceil(F.col("visitors") / VISITORS).alias("v"))
 
@@ -225,11 +253,11 @@ def links_into_large(met: DataFrame, placed: DataFrame, full: DataFrame, percent
 
 
 def enough_matches(pairs: DataFrame, sets: DataFrame, least_matches: int) -> DataFrame:
-    """Those ``pairs`` whose signatures agree in ``least_matches`` coordinates or more."""
-    x = sets.select(F.col("set_id").alias("a"), F.col("signature").alias("x"))
-    y = sets.select(F.col("set_id").alias("b"), F.col("signature").alias("y"))
-    same = F.filter(F.zip_with("x", "y", lambda i, j: i == j), lambda hit: hit)
-    return pairs.join(x, "a").join(y, "b").where(F.size(same) >= least_matches).select("a", "b")
+    """Those ``pairs`` whose signatures agree in ``least_matches`` coordinates or more, and in how many: ``matches``."""
+    x = sets.select(F.col("set_id").alias("a"), F.col("signature").alias("one"))
+    y = sets.select(F.col("set_id").alias("b"), F.col("signature").alias("other"))
+    same = F.filter(F.zip_with("one", "other", lambda i, j: i == j), lambda hit: hit)
+    return pairs.join(x, "a").join(y, "b").withColumn("matches", F.size(same)).where(F.col("matches") >= least_matches).select(*pairs.columns, "matches")
 
 
 def near_duplicates(
@@ -256,13 +284,21 @@ def near_duplicates(
     postings = saved(rare_postings(sets, coordinates, least_matches), "postings")
     met = postings.select("set_id").distinct()
     sets = saved(sets.join(met, "set_id"), "signatures")
-    full = saved(full_sets(docs, sets.select("doc_id", "set_id"), shingle_words), "sets")
-    central = saved(enough_matches(central_pairs(postings), sets, least_matches), "central")
-    links = saved(confirmed(central, full, percent), "links")
-    placed = saved(places(sets, connected_components(central), connected_components(links)), "places")
-    across = saved(meetings(postings, placed), "meetings")
-    pairs = saved(enough_matches(small_pairs(across, postings, placed), sets, least_matches), "pairs")
-    links = links.union(confirmed(pairs, full, percent)).union(links_into_large(across, placed, full, percent))
+    bundles, central = bundled(postings, sets, least_matches)
+    across = saved(visits(postings, bundles), "visits")
+    small = across.where(F.col("n") < LARGE).join(bundles.withColumnRenamed("set_id", "b"), "bundle").select("a", "b")
+    pairs = saved(enough_matches(small, sets, least_matches).select("a", "b"), "pairs")
+    # only sets that may have a link are needed in full
+    sizes = bundles.groupBy("bundle").agg(F.count("*").alias("n"))
+    shared = bundles.join(sizes.where("n > 1"), "bundle").select("set_id")
+    near = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).union(shared).union(across.where(F.col("n") >= LARGE).select("a")).distinct()
+    full = saved(full_sets(docs, sets.select("doc_id", "set_id").join(near, "set_id"), shingle_words), "sets")
+    links = saved(confirmed(central.union(pairs), full, percent), "links")
+    placed = saved(places(bundles, connected_components(links)), "places")
+    left = placed.where((F.col("n") < LARGE) & ~F.col("main")).select(F.col("set_id").alias("a"), "bundle", F.col("grp").alias("g"))
+    inside = left.join(placed, "bundle").where("g <> grp").select("a", F.col("set_id").alias("b"))
+    inside = saved(enough_matches(inside, sets, least_matches).select("a", "b"), "pairs")
+    links = links.union(confirmed(inside, full, percent)).union(links_into_large(across, placed, full, percent))
     groups = saved(connected_components(links), "groups")
     placed = rows.join(groups, rows["set_id"] == groups["node"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "set_id").alias("g"))

@@ -153,8 +153,11 @@ def moved(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(found, "bundle", "left").withColumn("bundle", F.coalesce("component", "bundle")).select(rows.columns)
 
 
-def bundled(postings: DataFrame, sets: DataFrame, least_matches: int) -> tuple[DataFrame, DataFrame]:
-    """Gather sets that are likely relatives: each set's ``bundle``, and the pairs ``a``, ``b`` that joined them.
+def bundled(postings: DataFrame, sets: DataFrame, least_matches: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Gather sets that are likely relatives.
+
+    Returns each set's ``bundle``, the pairs ``a``, ``b`` that joined them, and the
+    postings in which different bundles may still meet.
 
     Every round compares each set with one set of another bundle; ``RELATED``
     equal coordinates join the bundles.  So a group of copies grows together in
@@ -174,8 +177,11 @@ def bundled(postings: DataFrame, sets: DataFrame, least_matches: int) -> tuple[D
             joined = connected_components(near.select(F.col("x").alias("a"), F.col("y").alias("b")))
             bundles = saved(moved(bundles, joined), "bundles")
         if 10 * n <= first:
-            return bundles, pairs
-        postings = saved(moved(postings, joined), "postings")
+            return bundles, pairs, postings.drop("bundle")
+        # lists within one bundle have nothing left to join
+        postings, key = moved(postings, joined), ["coordinate", "value"]
+        mixed = postings.groupBy(key).agg(F.min("bundle").alias("low"), F.max("bundle").alias("high")).where("low < high")
+        postings = saved(postings.join(mixed, key, "left_semi"), "postings")
 
 
 def places(bundles: DataFrame, groups: DataFrame) -> DataFrame:
@@ -284,7 +290,7 @@ def near_duplicates(
     postings = saved(rare_postings(sets, coordinates, least_matches), "postings")
     met = postings.select("set_id").distinct()
     sets = saved(sets.join(met, "set_id"), "signatures")
-    bundles, central = bundled(postings, sets, least_matches)
+    bundles, central, postings = bundled(postings, sets, least_matches)
     across = saved(visits(postings, bundles), "visits")
     small = across.where(F.col("n") < LARGE).join(bundles.withColumnRenamed("set_id", "b"), "bundle").select("a", "b")
     pairs = saved(enough_matches(small, sets, least_matches).select("a", "b"), "pairs")

@@ -1,10 +1,10 @@
 """Per-batch output folders.
 
 Each batch's result goes to its own folder ``<batch column>=<id>``.  Rows of one
-batch may come in several micro-batches, so each micro-batch writes its part to
-a folder ``part=<micro-batch id>`` inside.  A retried micro-batch replaces
-exactly its own parts (dynamic partition overwrite): nothing is doubled, and
-what other micro-batches wrote stays.  Readers combine the parts of a batch.
+batch may come in several micro-batches, so these folders are in one per
+micro-batch, ``part=<micro-batch id>``.  A retried micro-batch replaces exactly
+that one: nothing is doubled, and what other micro-batches wrote stays.
+Readers combine the parts of a batch.
 """
 
 from __future__ import annotations
@@ -30,12 +30,11 @@ def write_batch_folders(df: DataFrame, out: str, batch_col: str, part: int, fmt:
     try:
         clustered = df.repartitionByRange(F.col(batch_col), F.xxhash64(*[F.col(c) for c in df.columns]))
         (
-            clustered.withColumn(PART, F.lit(part).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(batch_col, PART)
+            clustered.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(batch_col)
             .format(fmt)
-            .save(out)
+            .save(f"{out}/{PART}={part}")
         )
     finally:
         df.unpersist()

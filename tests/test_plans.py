@@ -3,6 +3,7 @@
 import contextlib
 import io
 
+from streamkit.operators.watermarks import classify_late_rows
 from streamkit.plans import cars, lines, people, purchases
 
 
@@ -30,7 +31,8 @@ def test_parsers_stay_in_the_jvm(spark, sf0001):
 
 
 def test_late_rows_push_the_time_filter_to_the_scan(spark, sf0001):
-    plan = _plan(purchases.late_rows_quarantine(spark, sf0001))
+    rows = purchases._rows_with_batch_order(spark, sf0001)
+    plan = _plan(classify_late_rows(rows, "_batch", "time", 86_400, 7_200).where("late"))
     assert "PushedFilters: [IsNotNull(time)]" in plan
     assert "BroadcastHashJoin" in plan
 

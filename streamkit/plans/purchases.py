@@ -11,7 +11,7 @@ is a group of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
 from streamkit.functions.time import floor_time, utc_date
+from streamkit.operators.watermarks import classify_late_rows
 from streamkit.operators.windows import (
     bucket_partials,
     order_by_window_then_total,
@@ -251,6 +252,25 @@ def late_rows_quarantine(spark: SparkSession, tables_dir: str, delay_seconds: in
     return late.select("id", "time", "item", "quantity", "arrived_at", "watermark")
 
 
+DELAY_HOURS = (0, 1, 2, 6, 12, 24, 48, 72)
+
+
+def watermark_delay_report(spark: SparkSession, tables_dir: str, delay_hours: Sequence[int] = DELAY_HOURS) -> DataFrame:
+    """What the daily item totals would lose to late rows under each watermark delay.
+
+    Returns ``delay_hours``, ``lost_rows``, ``lost_quantity`` and ``damaged_totals``,
+    the number of totals with a lost row.  One pass serves all delays: a row that
+    came some time after its day had closed is lost under every delay up to that.
+    """
+    rows = classify_late_rows(_rows_with_batch_order(spark, tables_dir), "_batch", "time", DAY, 0).where("late")
+    behind = F.unix_micros("watermark") - F.unix_micros("window_end")
+    delays = F.filter(F.array(*[F.lit(h) for h in delay_hours]), lambda h: h.cast("long") * HOUR * 1_000_000 <= behind)
+    lost = rows.select("window_start", "item", "quantity", F.explode(delays).alias("delay_hours")).groupBy("delay_hours").agg(
+        F.count("*").alias("lost_rows"), F.sum("quantity").alias("lost_quantity"), F.count_distinct(F.struct("window_start", "item")).alias("damaged_totals"))
+    every = spark.createDataFrame([(h,) for h in delay_hours], "delay_hours int")
+    return every.join(lost, "delay_hours", "left").fillna(0)
+
+
 # ------------------------------------------------------------ redelivery ----
 
 LEDGER_COLUMNS = LANDED_PURCHASE_SCHEMA.fieldNames()
@@ -498,3 +518,14 @@ SELECT id, make_timestamp(epoch_us(time)) AS time, item, quantity, make_timestam
 FROM purchases
 QUALIFY id IS NULL OR row_number() OVER (PARTITION BY id ORDER BY arrived_at, time NULLS LAST, item NULLS LAST, quantity NULLS LAST) = 1
 """
+
+WATERMARK_DELAY_SQL = f"""
+WITH r AS (SELECT *, epoch_us(arrived_at) // {_HOUR_US} AS b, epoch_us(time) AS t FROM purchases WHERE time IS NOT NULL),
+     m AS (SELECT b, MAX(MAX(t)) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM r GROUP BY b),
+     d AS (SELECT unnest([0, 1, 2, 6, 12, 24, 48, 72])::INTEGER AS delay_hours),
+     lost AS (SELECT delay_hours, t // {_DAY_US} AS day, coalesce(item, '') || (item IS NULL)::VARCHAR AS item, quantity
+              FROM r JOIN m USING (b), d WHERE (t // {_DAY_US} + 1) * {_DAY_US} <= seen - delay_hours * {_HOUR_US})
+SELECT delay_hours, COUNT(day) AS lost_rows, coalesce(SUM(quantity), 0)::BIGINT AS lost_quantity,
+       COUNT(DISTINCT (day, item)) FILTER (day IS NOT NULL) AS damaged_totals
+FROM d LEFT JOIN lost USING (delay_hours) GROUP BY delay_hours
+"""

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STATIC_JOIN_TYPES = ("inner", "left", "right", "full", "left_semi", "left_anti")
@@ -64,6 +64,35 @@ def salted_equi_join(
     return joined.drop("_salt", "_salt_r")
 
 
+def latest_before_join(
+    left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, columns: Sequence[str], within_seconds: int,
+    slot_seconds: int = 3600,
+) -> DataFrame:
+    """Each row of ``left`` with the latest row of ``right`` of its ``key`` at or before its time (an as-of join).
+
+    A match is at most ``within_seconds`` old.  Returns the columns of ``left``,
+    then ``right_time`` and ``columns`` of the match, null without one; among
+    matches of one time the largest ``columns`` win.  A null key or time matches nothing.
+
+    No pairs are made.  Each key's rows are sorted within slots of time, and one
+    row per slot carries its latest match over to later ones, so a key with very
+    many rows spreads over many tasks.
+    """
+    matches = right.where(F.col(key).isNotNull() & F.col(right_time).isNotNull()).select(
+        F.col(key).alias("_key"), F.col(right_time).alias("_time"), F.struct(right_time, *columns).alias("_match"))
+    rows = left.select(F.col(key).alias("_key"), F.col(left_time).alias("_time"), F.struct(*left.columns).alias("_row"))
+    both = matches.unionByName(rows, allowMissingColumns=True).withColumn("_slot", F.floor(F.unix_micros("_time") / (slot_seconds * 1_000_000)))
+    # rows of one time see each other
+    inside = F.max("_match").over(Window.partitionBy("_key", "_slot").orderBy("_time"))
+    earlier = F.max("_latest").over(Window.partitionBy("_key").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1))
+    slots = both.groupBy("_key", "_slot").agg(F.max("_match").alias("_latest")).select("_key", "_slot", earlier.alias("_earlier"))
+    found = both.withColumn("_inside", inside).where("_row is not null").join(slots, ["_key", "_slot"], "left")
+    found = found.withColumn("_match", F.coalesce("_inside", "_earlier"))
+    age = F.unix_micros("_time") - F.unix_micros(F.col("_match").getField(right_time))
+    found = found.withColumn("_match", F.when(age <= within_seconds * 1_000_000, F.col("_match")))
+    return found.select("_row.*", *[F.col("_match").getField(c).alias(c) for c in (right_time, *columns)])
+
+
 def time_bounded_join(
     left: DataFrame,
     right: DataFrame,

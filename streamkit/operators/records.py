@@ -63,6 +63,31 @@ def parse_json_column(
         for f, value in zip(schema.fields, fields, strict=True)])
 
 
+# Settings under which the last value of a repeated field counts instead of failing the job.
+LAST_FIELD_COUNTS = {"spark__sql__mapKeyDedupPolicy": "LAST_WIN", "spark__sql__variant__allowDuplicateKeys": "true"}
+
+
+def json_field_types(df: DataFrame, column: str, declared: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per top-level ``field`` of each JSON object, with the ``type`` of its value.
+
+    Types are string, number, boolean, object, array and null, and ``missing``
+    for each ``declared`` field that an object lacks.  A text that is not one
+    JSON object gives one row with a null field and the type ``invalid``.  Run
+    it under the settings in ``LAST_FIELD_COUNTS``.
+    """
+    # a second entry behind the object tells whether the object ended where its text does
+    entries = F.from_json(F.concat(F.lit("["), F.col(column), F.lit(',{"end":0}]')), "array<map<string, variant>>", _JSON_OPTIONS)
+    whole = df.select(*keep, entries.alias("_e")).withColumn("_o", F.when(F.size("_e") == 2, F.get("_e", F.lit(0))))
+    kind = F.schema_of_variant("_value")
+    named = F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind.startswith("OBJECT"), "object")
+    named = named.when(kind.startswith("ARRAY"), "array").when(kind.isNull() | (kind == "VOID"), "null").otherwise("number")
+    present = whole.select(*keep, F.explode(F.map_from_entries(F.map_entries("_o"))).alias("field", "_value")).select(*keep, "field", named.alias("type"))
+    lacking = F.array_except(F.array(*[F.lit(name) for name in declared]), F.map_keys("_o"))
+    missing = whole.select(*keep, F.explode(lacking).alias("field"), F.lit("missing").alias("type"))
+    invalid = whole.where("_o is null").select(*keep, F.lit(None).cast("string").alias("field"), F.lit("invalid").alias("type"))
+    return present.union(missing).union(invalid)
+
+
 def parse_delimited(
     df: DataFrame,
     column: str,

@@ -18,9 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from streamkit.functions.text import unicode_upper
-from streamkit.operators.records import conform_schema, filter_above, filter_not_equal, parse_json_column
+from streamkit.operators.records import (
+    LAST_FIELD_COUNTS,
+    conform_schema,
+    filter_above,
+    filter_not_equal,
+    json_field_types,
+    parse_json_column,
+)
 from streamkit.plans.common import append_job, complete_job, publish_job, read_table, stream_table
-from streamkit.session import job_dir
+from streamkit.session import job_dir, scoped_conf
 from streamkit.sinks.jdbc import JdbcKeyedStore, JdbcTable
 from streamkit.sinks.rows import KeyedChunkWriter, read_keyed_chunks
 from streamkit.sinks.topics import encode_messages
@@ -245,6 +252,24 @@ def to_topic_json(spark: SparkSession, tables_dir: str, topic: str = "cars", boo
     return publish_job(spark, "cars-topic-json", messages, topic, bootstrap_servers)
 
 
+def schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field and value type that the feed really carries, how often and when, to catch producers that drift.
+
+    ``expected`` tells whether the declared schema allows it: the declared type
+    or null.  Missing fields, undeclared ones and records that are no JSON
+    object are not expected.
+    """
+    feed = stream_table(spark, tables_dir, "car_records").select("json", "arrived_at")
+    seen = json_field_types(feed, "json", CAR_FIELDS, keep=["arrived_at"]).groupBy("field", "type").agg(
+        F.count("*").alias("records"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+    with scoped_conf(spark, **LAST_FIELD_COUNTS):
+        report = complete_job(spark, "cars-schema-drift", seen)
+    texts = [f.name for f in CAR_SCHEMA.fields if isinstance(f.dataType, StringType)]
+    numbers = [name for name in CAR_FIELDS if name not in texts]
+    expected = F.when(F.col("field").isin(texts), F.col("type").isin("string", "null")).when(F.col("field").isin(numbers), F.col("type").isin("number", "null"))
+    return report.withColumn("expected", F.coalesce(expected, F.lit(False)))
+
+
 # ----------------------------------------------------------- reference SQL ----
 # DuckDB statements over ``car_records`` stating what the jobs return.  The
 # parse keeps a field only when its JSON type fits (integers for BIGINT,

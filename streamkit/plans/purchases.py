@@ -12,6 +12,7 @@ is a group of its own.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,6 +272,34 @@ def watermark_delay_report(spark: SparkSession, tables_dir: str, delay_hours: Se
     return every.join(lost, "delay_hours", "left").fillna(0)
 
 
+# -------------------------------------------------------------- forecast ----
+
+WEEK = 7 * DAY
+USUAL_SHARE = 0.99  # of all purchases; larger ones are bulk orders
+
+
+def item_demand_forecast(
+    spark: SparkSession, tables_dir: str, cutoff: datetime = datetime(2024, 3, 25, tzinfo=UTC), weeks: int = 3
+) -> DataFrame:
+    """How many units of each item will be bought in the week from ``cutoff``, by purchases that arrived before it.
+
+    The forecast is the median of the item's totals over the last ``weeks``
+    weeks, which keeps the absolute error small for the many items that sell
+    rarely.  Bulk orders do not repeat, so each counts as the largest usual one.
+    """
+    known = read_table(spark, tables_dir, "purchases").where(F.col("arrived_at") < F.lit(cutoff))
+    usual = F.lit(known.where("quantity > 0").agg(F.percentile_approx("quantity", USUAL_SHARE)).first()[0]).cast("long")
+    quantity = F.when(F.col("quantity") > usual, usual).when(F.col("quantity") < -usual, -usual).otherwise(F.col("quantity"))
+
+    def total(week: int) -> F.Column:
+        since, until = (F.lit(cutoff - timedelta(seconds=n * WEEK)) for n in (week + 1, week))
+        return F.coalesce(F.sum(F.when((F.col("time") >= since) & (F.col("time") < until), quantity)), F.lit(0))
+
+    totals = known.groupBy("item").agg(F.sort_array(F.array(*[total(week) for week in range(weeks)])).alias("totals"))
+    middle = F.get("totals", F.lit((weeks - 1) // 2)) + F.get("totals", F.lit(weeks // 2))
+    return totals.select("item", (middle / 2).cast("double").alias("forecast"))
+
+
 # ------------------------------------------------------------ redelivery ----
 
 LEDGER_COLUMNS = LANDED_PURCHASE_SCHEMA.fieldNames()

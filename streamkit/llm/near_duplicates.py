@@ -258,12 +258,30 @@ def links_into_large(visits: DataFrame, placed: DataFrame, full: DataFrame, perc
     return visitors.union(members).join(full, "set_id").groupBy("bundle", "i", "j").applyInPandas(compare, "a long, b long")
 
 
+def equal_coordinates(one: Column, other: Column) -> Column:
+    """In how many coordinates two signatures agree."""
+    return F.size(F.filter(F.zip_with(one, other, lambda i, j: i == j), lambda hit: hit))
+
+
+def matches_in_small(visitors: DataFrame, members: DataFrame, sets: DataFrame, least_matches: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of visitors (``a``, ``bundle``, ``grp``) and ``members`` of other groups with enough equal coordinates.
+
+    Each bundle, of fewer than ``LARGE`` sets, comes to its visitors as one row, so
+    only pairs that match are ever made.
+    """
+    signatures = sets.select("set_id", "signature")
+    present = members.join(visitors.select("bundle").distinct(), "bundle", "left_semi").join(signatures, "set_id")
+    gathered = present.groupBy("bundle").agg(F.collect_list(F.struct("set_id", "grp", "signature")).alias("members"))
+    visiting = visitors.join(signatures.withColumnRenamed("set_id", "a"), "a").join(gathered, "bundle")
+    alike = F.filter("members", lambda m: (m["grp"] != F.col("grp")) & (equal_coordinates(m["signature"], F.col("signature")) >= least_matches))
+    return visiting.select("a", F.explode(F.transform(alike, lambda m: m["set_id"])).alias("b"))
+
+
 def enough_matches(pairs: DataFrame, sets: DataFrame, least_matches: int) -> DataFrame:
     """Those ``pairs`` whose signatures agree in ``least_matches`` coordinates or more, and in how many: ``matches``."""
     x = sets.select(F.col("set_id").alias("a"), F.col("signature").alias("one"))
     y = sets.select(F.col("set_id").alias("b"), F.col("signature").alias("other"))
-    same = F.filter(F.zip_with("one", "other", lambda i, j: i == j), lambda hit: hit)
-    return pairs.join(x, "a").join(y, "b").withColumn("matches", F.size(same)).where(F.col("matches") >= least_matches).select(*pairs.columns, "matches")
+    return pairs.join(x, "a").join(y, "b").withColumn("matches", equal_coordinates(F.col("one"), F.col("other"))).where(F.col("matches") >= least_matches).select(*pairs.columns, "matches")
 
 
 def near_duplicates(
@@ -292,8 +310,8 @@ def near_duplicates(
     sets = saved(sets.join(met, "set_id"), "signatures")
     bundles, central, postings = bundled(postings, sets, least_matches)
     across = saved(visits(postings, bundles), "visits")
-    small = across.where(F.col("n") < LARGE).join(bundles.withColumnRenamed("set_id", "b"), "bundle").select("a", "b")
-    pairs = saved(enough_matches(small, sets, least_matches).select("a", "b"), "pairs")
+    small = across.where(F.col("n") < LARGE).select("a", "bundle", F.col("a").alias("grp"))
+    pairs = saved(matches_in_small(small, bundles.withColumn("grp", F.col("set_id")), sets, least_matches), "pairs")
     # only sets that may have a link are needed in full
     sizes = bundles.groupBy("bundle").agg(F.count("*").alias("n"))
     shared = bundles.join(sizes.where("n > 1"), "bundle").select("set_id")
@@ -301,9 +319,8 @@ def near_duplicates(
     full = saved(full_sets(docs, sets.select("doc_id", "set_id").join(near, "set_id"), shingle_words), "sets")
     links = saved(confirmed(central.union(pairs), full, percent), "links")
     placed = saved(places(bundles, connected_components(links)), "places")
-    left = placed.where((F.col("n") < LARGE) & ~F.col("main")).select(F.col("set_id").alias("a"), "bundle", F.col("grp").alias("g"))
-    inside = left.join(placed, "bundle").where("g <> grp").select("a", F.col("set_id").alias("b"))
-    inside = saved(enough_matches(inside, sets, least_matches).select("a", "b"), "pairs")
+    left = placed.where((F.col("n") < LARGE) & ~F.col("main")).select(F.col("set_id").alias("a"), "bundle", "grp")
+    inside = saved(matches_in_small(left, placed, sets, least_matches), "pairs")
     links = links.union(confirmed(inside, full, percent)).union(links_into_large(across, placed, full, percent))
     groups = saved(connected_components(links), "groups")
     placed = rows.join(groups, rows["set_id"] == groups["node"], "left").select(

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from streamkit.llm.common import free_name, saved
 
 DOC = ["doc", "hash"]
+BITS = 32  # bits in the bitmap for each document with deletions; about one other document in 32 is marked too
 
 
 def lines_of(text: Column) -> Column:
@@ -108,6 +109,27 @@ def later_copies(docs: DataFrame, least_words: int) -> DataFrame:
     return covered.groupBy(DOC).agg(F.collect_set("place").alias("places"))
 
 
+def split_by_deletions(docs: DataFrame, copies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` that may be in ``copies``, and the others, without shuffling either.
+
+    A bitmap, sent to every task, has one bit set for each document in
+    ``copies``.  It is cut into rows of 4 KB.
+    """
+    slots = BITS * max(copies.count(), 1)
+
+    def slot(doc: str, text_hash: Column) -> Column:
+        return F.pmod(F.xxhash64(doc, text_hash), F.lit(slots))
+
+    set_ = slot("doc", F.col("hash"))
+    bitmap = copies.groupBy(F.bitmap_bucket_number(set_).alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(set_)).alias("_bits"))
+    own = slot("doc_id", F.xxhash64("text"))
+    at = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False))
+    checked = docs.join(F.broadcast(bitmap), F.bitmap_bucket_number(own) == F.col("_bucket"), "left")
+    return checked.where(marked).select(docs.columns), checked.where(~marked).select(docs.columns)
+
+
 def without_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Delete later copies of line runs that occur more than once in ``docs`` (``doc_id``, ``text``).
 
@@ -123,12 +145,15 @@ def without_repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """
     count = free_name(docs, "lines_deleted")
     copies = saved(later_copies(docs.select("doc_id", F.col("text").cast("string")), least_words), "copies")
+    # texts are long: only those that may have deletions are shuffled to meet them
+    some, others = split_by_deletions(docs, copies)
     copies = copies.select(F.col("doc").alias("_copy_doc"), F.col("hash").alias("_copy_hash"), F.col("places").alias("_copy_places"))
-    joined = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_copy_doc"]) & (F.xxhash64(docs["text"]) == copies["_copy_hash"]), "left")
-    places = copies["_copy_places"]
-    left = F.array_join(F.filter(lines_of(docs["text"]), lambda line, i: ~F.array_contains(places, i)), "\n")
-    text = F.when(places.isNull(), docs["text"]).otherwise(left).alias("text")
-    return joined.select(*[text if c == "text" else docs[c] for c in docs.columns], F.greatest(F.size(places), F.lit(0)).alias(count))
+    joined = some.join(copies, F.col("doc_id").eqNullSafe(F.col("_copy_doc")) & (F.xxhash64("text") == F.col("_copy_hash")), "left")
+    places = F.col("_copy_places")
+    left = F.array_join(F.filter(lines_of(F.col("text")), lambda line, i: ~F.array_contains(places, i)), "\n")
+    text = F.when(places.isNull(), F.col("text")).otherwise(left).alias("text")
+    shortened = joined.select(*[text if c == "text" else c for c in docs.columns], F.greatest(F.size(places), F.lit(0)).alias(count))
+    return others.withColumn(count, F.lit(0)).union(shortened)
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

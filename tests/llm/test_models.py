@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -34,6 +35,20 @@ def test_word_probabilities_sum_to_one(spark, order):
         assert known[-2] == 0 and known[-1] == len(texts)
 
 
+def test_lone_word_sequences_take_no_room(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("streamkit.llm.ngrams.run_dir", lambda _, name: f"{tmp_path}/{name}-{uuid.uuid4().hex}")
+    rng = np.random.default_rng(3)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 3000, 500)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r for r in perplexity_scores(docs).collect()}
+    # nearly all of the 100,000 triples occur once
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*") if f.is_file()) < 1_000_000
+    # a model that stores them too scores each text the same
+    whole = fit(docs.where(F.col("doc_id").isin([i for i, r in got.items() if not r["held_out"]])))
+    for i in range(0, 200, 5):
+        assert got[i]["score"] == pytest.approx(whole.scores(grams_of(pa.array([texts[i]]), 3)[0])[0].sum(), rel=1e-6)
+
+
 def test_model_beats_single_words(spark, documents):
     held = perplexity_scores(documents).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]

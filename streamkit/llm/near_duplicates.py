@@ -1,11 +1,9 @@
-"""Near-duplicate documents by an inverted join of MinHash signature coordinates.
+"""Near-duplicate documents by bands of MinHash signatures.
 
 Every text becomes the set of its word shingles, and every distinct set gets a
-MinHash signature.  Sets are posted under each pair of coordinate and value;
-two sets that share at least ``least_matches`` coordinates are candidates.
-As in a set-similarity join, each set is looked up only under its rarest
-``coordinates - least_matches + EXTRA`` pairs: sets with enough matches must meet
-in EXTRA of these, so the long lists made by common passages are skipped.
+MinHash signature.  The signature is cut into bands of a few coordinates, and sets
+that have a band in common meet.  Unrelated sets hardly ever do, however many
+there are.  Sets that meet and share at least ``least_matches`` coordinates are candidates.
 Candidates are confirmed on the full shingle sets.
 
 Groups of copies never produce all their pairs.  Copies of one set are one
@@ -23,19 +21,19 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamkit.llm.common import pieces, saved
 from streamkit.llm.components import connected_components
 from streamkit.llm.wordhash import hashed_words, mix, shingles
 
-COORDINATES = 64
+COORDINATES = 96
 LARGE = 64  # sets in a bundle that is compared in blocks instead of pairs
 MEMBERS, VISITORS = 256, 1024  # sets in a block
-RELATED = 20  # equal coordinates of sets that share a bundle
-EXTRA = 4  # lists in which sets with enough matches meet
-LEAST_MATCHES = 36  # of 64; a pair at similarity 0.8 has fewer about once in 200,000 times
+RELATED = 30  # equal coordinates of sets that share a bundle
+MISSED = 5e-6  # share of the pairs just similar enough that may have no band in common
+LEAST_MATCHES = 56  # of 96; a pair at similarity 0.8 has fewer about once in 1,000,000 times
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -80,24 +78,24 @@ def sketches(docs: DataFrame, shingle_words: int, coordinates: int) -> DataFrame
         run, "doc_id long, n_shingles long, set_id long, signature array<int>")
 
 
-def rare_postings(sets: DataFrame, coordinates: int, least_matches: int) -> DataFrame:
-    """Each set under its rarest coordinate-value pairs, as far as another set shares them.
+def band_width(coordinates: int, percent: int) -> int:
+    """The most coordinates a band may have so that sets ``percent`` % alike share one of all bands, but for ``MISSED`` of them."""
+    fits = [w for w in range(1, coordinates + 1) if (1 - (percent / 100) ** w) ** (coordinates // w) <= MISSED]
+    return max(fits, default=1)
 
-    Returns ``coordinate``, ``value``, ``set_id`` and ``weight``, the number of
-    sets that the set meets over all its pairs.
+
+def shared_bands(sets: DataFrame, coordinates: int, percent: int) -> DataFrame:
+    """Each set under those of its bands that another set has too.
+
+    Returns ``band`` (a hash of its place and values), ``set_id`` and ``weight``, the number of
+    sets that the set meets over all its bands.
     """
-    posted = sets.select("set_id", F.posexplode("signature").alias("coordinate", "value"))
-    lists = posted.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
-    shared = posted.join(lists, ["coordinate", "value"])
-    own = Window.partitionBy("set_id")
-    return (
-        shared.withColumn("place", F.row_number().over(own.orderBy("n", "coordinate")))
-        .withColumn("shared", F.count("*").over(own))
-        .withColumn("weight", F.sum("n").over(own))
-        # pairs that no other set has come first in the order of rarity
-        .where(F.col("place") + coordinates - F.col("shared") <= coordinates - least_matches + EXTRA)
-        .select("coordinate", "value", "set_id", "weight")
-    )
+    width = band_width(coordinates, percent)
+    bands = F.array(*[F.xxhash64(F.lit(i), *[F.col("signature")[i + j] for j in range(width)]) for i in range(0, coordinates - width + 1, width)])
+    posted = sets.select("set_id", F.explode(bands).alias("band"))
+    shared = posted.join(posted.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band")
+    weights = shared.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    return shared.select("band", "set_id").join(weights, "set_id").select("band", "set_id", "weight")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -136,13 +134,12 @@ def full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFra
 
 def central_pairs(postings: DataFrame) -> DataFrame:
     """Each set with the most central set of another bundle among those it meets (``a``, ``b``, and their bundles ``x``, ``y``)."""
-    key = ["coordinate", "value"]
     central = F.struct("weight", "set_id", "bundle")
-    first = postings.groupBy(key).agg(F.max(central).alias("first"))
-    posted = postings.join(first, key)
+    first = postings.groupBy("band").agg(F.max(central).alias("first"))
+    posted = postings.join(first, "band")
     # the first head's own bundle takes the most central set of the others
-    second = posted.where(F.col("bundle") != F.col("first.bundle")).groupBy(key).agg(F.max(central).alias("second"))
-    met = posted.join(second, key).withColumn("head", F.when(F.col("bundle") == F.col("first.bundle"), F.col("second")).otherwise(F.col("first")))
+    second = posted.where(F.col("bundle") != F.col("first.bundle")).groupBy("band").agg(F.max(central).alias("second"))
+    met = posted.join(second, "band").withColumn("head", F.when(F.col("bundle") == F.col("first.bundle"), F.col("second")).otherwise(F.col("first")))
     return met.groupBy(F.col("set_id").alias("a"), F.col("bundle").alias("x")).agg(F.max("head").alias("head")).select(
         "a", F.col("head.set_id").alias("b"), "x", F.col("head.bundle").alias("y"))
 
@@ -178,10 +175,10 @@ def bundled(postings: DataFrame, sets: DataFrame, least_matches: int) -> tuple[D
             bundles = saved(moved(bundles, joined), "bundles")
         if 10 * n <= first:
             return bundles, pairs, postings.drop("bundle")
-        # lists within one bundle have nothing left to join
-        postings, key = moved(postings, joined), ["coordinate", "value"]
-        mixed = postings.groupBy(key).agg(F.min("bundle").alias("low"), F.max("bundle").alias("high")).where("low < high")
-        postings = saved(postings.join(mixed, key, "left_semi"), "postings")
+        # bands within one bundle have nothing left to join
+        postings = moved(postings, joined)
+        mixed = postings.groupBy("band").agg(F.min("bundle").alias("low"), F.max("bundle").alias("high")).where("low < high")
+        postings = saved(postings.join(mixed, "band", "left_semi"), "postings")
 
 
 def places(bundles: DataFrame, groups: DataFrame) -> DataFrame:
@@ -196,19 +193,17 @@ def places(bundles: DataFrame, groups: DataFrame) -> DataFrame:
 def visits(postings: DataFrame, bundles: DataFrame) -> DataFrame:
     """Where sets of different bundles meet: set ``a`` and the ``bundle``, the larger of the two, with its size ``n``.
 
-    Posting lists are first reduced to the bundles in them, so a list costs no
-    more than its length times the number of other bundles in it.  A set and a
-    bundle must meet in ``EXTRA`` lists, as a set and one with enough matches do.
+    The sets under each band are first reduced to the bundles in them, so a band costs no
+    more than its number of sets times the number of other bundles in it.
     """
-    key = ["coordinate", "value"]
     sizes = bundles.groupBy("bundle").agg(F.count("*").alias("n"))
-    posted = postings.select(*key, "set_id").join(bundles, "set_id").select(*key, "set_id", "bundle")
-    mixed = posted.groupBy(key).agg(F.min("bundle").alias("low"), F.max("bundle").alias("high")).where("low < high").select(key)
-    posted = posted.join(mixed, key).join(sizes, "bundle")
-    present = posted.select(*key, "bundle", "n").distinct()
-    own = posted.select(*key, F.col("set_id").alias("a"), F.col("bundle").alias("own"), F.col("n").alias("own_n"))
-    met = own.join(present, key).where("own_n < n or (own_n = n and own < bundle)")
-    return met.groupBy("a", "bundle", "n").agg(F.count("*").alias("lists")).where(F.col("lists") >= EXTRA).drop("lists")
+    posted = postings.select("band", "set_id").join(bundles, "set_id")
+    mixed = posted.groupBy("band").agg(F.min("bundle").alias("low"), F.max("bundle").alias("high")).where("low < high").select("band")
+    posted = posted.join(mixed, "band").join(sizes, "bundle")
+    present = posted.select("band", "bundle", "n").distinct()
+    own = posted.select("band", F.col("set_id").alias("a"), F.col("bundle").alias("own"), F.col("n").alias("own_n"))
+    met = own.join(present, "band").where("own_n < n or (own_n = n and own < bundle)")
+    return met.select("a", "bundle", "n").distinct()
 
 
 def links_into_large(visits: DataFrame, placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
@@ -305,7 +300,7 @@ def near_duplicates(
     """
     rows = saved(sketches(docs, shingle_words, coordinates), "sketches")
     sets = rows.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-    postings = saved(rare_postings(sets, coordinates, least_matches), "postings")
+    postings = saved(shared_bands(sets, coordinates, percent), "postings")
     met = postings.select("set_id").distinct()
     sets = saved(sets.join(met, "set_id"), "signatures")
     bundles, central, postings = bundled(postings, sets, least_matches)

@@ -109,18 +109,21 @@ class SortedTable:
         rest = np.uint64(max(64 - self.bits - KEY_BITS, 0))
         return keys >> rest << rest
 
-    def lookup(self, keys: np.ndarray) -> np.ndarray:
-        """The numbers of each key, zeros for an unknown one."""
-        distinct, back = np.unique(self.short(keys), return_inverse=True)
-        found = np.zeros((len(distinct), self.width))
-        cuts = np.searchsorted(distinct >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1, dtype=np.uint64))
+    def lookup(self, keys: np.ndarray, unknown: np.ndarray | float = 0) -> np.ndarray:
+        """The numbers of each key; one that is not in the table has those of its row in ``unknown``."""
+        order = np.argsort(keys)
+        wanted = self.short(keys[order])
+        found = np.empty((len(keys), self.width))
+        found[:] = unknown
+        cuts = np.searchsorted(wanted >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1, dtype=np.uint64))
         for shard in np.flatnonzero(np.diff(cuts)):
             known, numbers = self.shard(int(shard))
             if len(known):
-                wanted = distinct[cuts[shard] : cuts[shard + 1]]
-                at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                found[cuts[shard] : cuts[shard + 1]] = np.where((known[at] == wanted)[:, None], numbers[at], 0)
-        return found[back]
+                part = slice(cuts[shard], cuts[shard + 1])
+                at = np.minimum(np.searchsorted(known, wanted[part]), len(known) - 1)
+                hit = known[at] == wanted[part]
+                found[order[part][hit]] = numbers[at[hit]]
+        return found
 
     def shard(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         """A shard's arrays: mapped into memory from a mounted folder, read from other stores."""
@@ -185,10 +188,7 @@ class KneserNey:
     def numbers(self, grams: np.ndarray, learned: np.ndarray | None) -> np.ndarray:
         """The numbers of each row of words; one of a ``learned`` text that is not in the table occurs only there."""
         level = self.levels[self.order - grams.shape[1]]
-        found = level.table.lookup(keys_of(grams))
-        if learned is not None:
-            found[learned & ~found.any(axis=1)] = level.lone
-        return found
+        return level.table.lookup(keys_of(grams), 0 if learned is None else np.outer(learned, level.lone))
 
     def scores(self, grams: np.ndarray, learned: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Of each row's last word after the others: log10 probability, and how often the word occurs alone.
@@ -225,16 +225,21 @@ class KneserNey:
         own, knows = keys_of(grams[:, -size:]), learned.astype(float)
         if size == self.order:
             return [(own, np.stack([np.ones(len(own)), knows]).T)]
-        longer, zero = self.numbers(grams[:, -size - 1 :], learned), np.zeros(len(own))
+        longer = self.numbers(grams[:, -size - 1 :], learned)
         n, c = longer[:, 0], longer[:, min(1, self.order - size - 1)]
         share = knows / np.maximum(c, 1)
         # nothing but a begin mark comes before a text's begin
         before = np.where(grams[:, -size] == BEGIN, knows, share) if size > 1 else share
         taken = self.levels[-1].discounts[np.minimum(n, 3).astype(int)]
+        # a token follows the n-gram that ends at the token before it, so its numbers go there
+        follows = np.stack([n * share, taken * share])
+        first = grams[:, -2] == BEGIN
+        inside = np.where(np.roll(first, -1), 0, np.roll(follows, -1, axis=1))
+        # texts' first tokens follow begin marks, which are no tokens and so are seen here only
+        begun = np.array([[first.sum(), 0, 0, *follows[:, first].sum(axis=1)]])
         return [
-            (own, np.stack([np.ones(len(own)), before, knows, zero, zero]).T),
-            # a begin mark is no token, so it is seen here only
-            (keys_of(grams[:, -size - 1 : -1]), np.stack([grams[:, -2] == BEGIN, zero, zero, n * share, taken * share]).T),
+            (own, np.stack([np.ones(len(own)), before, knows, *inside]).T),
+            (keys_of(np.full((1, size), BEGIN, np.uint64)), begun),
         ]
 
 

@@ -11,7 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from streamkit.llm.language import languages_of
-from streamkit.llm.ngrams import fit, grams_of, perplexity_scores
+from streamkit.llm.ngrams import added, fit, grams_of, keys_of, perplexity_scores
 from streamkit.llm.quality import quality_scores
 from streamkit.llm.reply_trees import conversations_of, format_conversation, read_conversation, unescape
 from streamkit.llm.sentence_pieces import default_model, encoded
@@ -49,6 +49,20 @@ def test_lone_word_sequences_take_no_room(spark, tmp_path, monkeypatch):
         assert got[i]["score"] == pytest.approx(whole.scores(grams_of(pa.array([texts[i]]), 3)[0])[0].sum(), rel=1e-6)
 
 
+def test_each_token_adds_one_row_for_what_follows_a_pair(spark):
+    texts = ["a b a b c", "a b a", "a b a", "", None, " \n", "c"]
+    model = fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    model.levels = model.levels[:1]  # as when pairs are counted
+    grams, _ = grams_of(pa.array(texts), 3)
+    parts = model.shares(grams, np.ones(len(grams), bool), 2)
+    assert sum(len(keys) for keys, _ in parts) == len(grams) + 1  # and one for the begin of all texts
+    keys, numbers = added(parts)
+    followed = Counter(map(tuple, grams[:, :2]))
+    got = {key: row[3] for key, row in zip(keys, numbers, strict=True)}
+    assert {pair: got.pop(keys_of(np.array([pair]))[0]) for pair in followed} == pytest.approx(followed)
+    assert not any(got.values())  # nothing follows a text's end
+
+
 def test_model_beats_single_words(spark, documents):
     held = perplexity_scores(documents).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1]

purchases_deduplicated_ledger: read and count each batch once

Symptom: Every micro-batch of purchases was scanned twice to build the ledger.
Evidence: The event log shows two scans of each batch, one to count its rows and one to find the first delivery of each id. A filter on null ids stood on one side only, so Spark could not reuse the counted rows. Cached rows also held every value three times.
Fix: Both steps use the same counted rows with a key that is never null, so Spark reuses one shuffle. The ledger's earlier ids are joined as a column, and only the columns that are written are cached.
Effect: at 1 GB of input CPU 685 -> 880 s, shuffle 4.86 -> 4.30 GB, spill 0.00 -> 0.00 GB, read 15.99 -> 6.52 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 302 -> 369 MB; at 6 GB of input CPU 3552 -> 3175 s, shuffle 29.10 -> 25.77 GB, spill 0.00 -> 0.00 GB, read 86.92 -> 38.55 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 911 -> 891 s, shuffle 4.82 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 16.04 -> 6.53 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 302 -> 369 MB.

@@ -312,16 +312,18 @@ def ledger_handler(root: str) -> Callable[[DataFrame, int], None]:
     them is reduced before the shuffle.  Micro-batches must come in order of
     arrival; one that is tried again replaces what it wrote.
     """
-    # smaller values come first and nulls last
-    place = F.struct("arrived_at", F.isnull("time"), "time", F.isnull("item"), "item", F.isnull("quantity"), "quantity")
+    # smaller values come first and nulls last; counted rows differ in these values, so ``n`` decides nothing
+    place = F.struct("arrived_at", F.isnull("time"), "time", F.isnull("item"), "item", F.isnull("quantity"), "quantity", "n")
+    # never null, so Spark filters neither use of the counted rows and counts them once for both
+    key = F.coalesce("id", F.lit(""))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy(LEDGER_COLUMNS).agg(F.count("*").alias("n")).withColumn("place", place)
-        first = counted.where("id is not null").groupBy(F.col("id").alias("_id")).agg(F.min("place").alias("first"))
+        counted = batch.groupBy(LEDGER_COLUMNS).agg(F.count("*").alias("n"))
+        first = counted.groupBy(key.alias("_id")).agg(F.min(F.when(F.col("id").isNotNull(), place)).alias("first"))
         earlier = read_sink(batch.sparkSession, f"{root}/ledger", "id string, batch long").where(F.col("batch") < batch_id)
-        new = first.join(earlier, F.col("_id") == F.col("id"), "left_anti")
-        kept = F.when(F.col("id").isNull(), F.col("n")).otherwise((F.col("first").isNotNull() & (F.col("place") == F.col("first"))).cast("long"))
-        judged = counted.join(new, F.col("id") == F.col("_id"), "left").withColumn("kept", F.coalesce(kept, F.lit(0).cast("long"))).persist()
+        delivered = first.join(earlier.select(F.col("id").alias("_earlier")), F.col("_id") == F.col("_earlier"), "left")
+        kept = F.when(F.col("id").isNull(), F.col("n")).otherwise((F.col("_earlier").isNull() & (place == F.col("first"))).cast("long"))
+        judged = counted.join(delivered, key == F.col("_id"), "left").select(*LEDGER_COLUMNS, "n", kept.alias("kept")).persist()
         try:
             for name, copies in (("ledger", F.col("kept")), ("repeats", F.col("n") - F.col("kept"))):
                 rows = judged.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))

@@ -83,6 +83,30 @@ def test_ledger_and_repeats_together_are_the_input(spark, odd, tmp_path, slices)
     assert repeats.count() > 0
 
 
+def test_ledger_reads_each_batch_once(spark, tmp_path):
+    day = [dt.datetime(2024, 3, d) for d in range(1, 5)]
+    # made-up purchases: (id, time, item, quantity, arrived_at), some without an id and one with an empty one
+    batches = [
+        [("a", day[0], "pen", 2, day[1]), ("a", day[0], "pen", 2, day[1]), ("a", None, "pen", 1, day[1]), ("", day[1], None, 3, day[1]),
+         (None, day[0], "cup", 1, day[0]), (None, day[0], "cup", 1, day[0]), (None, None, None, None, day[1])],
+        [("a", day[0], "pen", 2, day[2]), ("", day[0], "pen", 1, day[2]), ("b", None, None, None, day[3]), ("b", day[3], "cup", 1, day[2]), (None, day[0], "cup", 1, day[2])],
+    ]
+    kept = [[batches[0][i] for i in (0, 3, 4, 5, 6)], [batches[1][i] for i in (3, 4)]]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    handle = purchases.ledger_handler(str(tmp_path))
+    for number, rows in enumerate(batches):
+        handle(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), purchases.LANDED_PURCHASE_SCHEMA), number)
+        ledger, repeats = (spark.read.parquet(f"{tmp_path}/{name}/batch={number}").collect() for name in ("ledger", "repeats"))
+        assert Counter(map(tuple, ledger)) == Counter(kept[number])
+        assert Counter(map(tuple, repeats)) == Counter(rows) - Counter(kept[number])
+    assert read.value == sum(map(len, batches))
+
+
 def test_update_mode_writes_only_changed_counts(spark, tmp_path):
     at = 1_710_460_800_000
     rows = [(0, f"{at},teal"), (0, f"{at},rust"), (1, f"{at + 1},teal"), (2, f"{at + 9000},rust")]

@@ -40,17 +40,32 @@ def equi_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 SALTABLE_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
-def salted(left: DataFrame, right: DataFrame, buckets: int) -> tuple[DataFrame, DataFrame, Column]:
-    """Spread each join key over ``buckets`` salts: one salt per left row, every salt on the right.
+def crowded_keys(rows: DataFrame, key: str, most: int = 200) -> list:
+    """The ``most`` values of ``key`` with the most rows; any other one has less than one in ``most`` of the rows."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+    return [r[key] for r in counts.orderBy(F.desc("count"), key).limit(most).collect()]
+
+
+def salted(
+    left: DataFrame, right: DataFrame, buckets: int, left_key: str | None = None, right_key: str | None = None, crowded: list | None = None
+) -> tuple[DataFrame, DataFrame, Column]:
+    """Spread join keys over ``buckets`` salts: one salt per left row, every salt on the right.
 
     A key holding a large share of the left rows then lands in ``buckets``
     partitions (and state stores) instead of one.  The salt is a hash of the
     whole left row, so it is deterministic across retries.  The right side is
     copied ``buckets`` times, so it should be the smaller side.
+
+    If the ``crowded`` keys are known, only these are spread and copied, and
+    null keys on the left, which match nothing.  Two streams must be given the
+    same ones for as long as their query lives.
     """
-    left_salted = left.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)))
-    right_salted = right.withColumn("_salt_r", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return left_salted, right_salted, F.col("_salt") == F.col("_salt_r")
+    salt, last = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets)), F.lit(buckets - 1).cast("long")
+    if crowded is not None:
+        salt = F.when(F.col(left_key).isNull() | F.col(left_key).isin(crowded), salt).otherwise(0)
+        last = F.when(F.col(right_key).isin(crowded), last).otherwise(0)
+    right_salted = right.withColumn("_salt_r", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return left.withColumn("_salt", salt), right_salted, F.col("_salt") == F.col("_salt_r")
 
 
 def salted_equi_join(
@@ -103,13 +118,15 @@ def time_bounded_join(
     bound_seconds: int,
     how: str = "left",
     salt_buckets: int | None = None,
+    crowded: list | None = None,
 ) -> DataFrame:
     """Join two watermarked streams on key and ``|right_time - left_time| <= bound``.
 
     The time bound lets Spark release a row's state once the other side's
     watermark has passed it; for an outer join that is when an unmatched row
-    is emitted with nulls.  ``salt_buckets`` spreads hot keys over several
-    state partitions (left-preserving joins only; see :func:`salted`).
+    is emitted with nulls.  ``salt_buckets`` spreads hot keys, or just the
+    ``crowded`` ones, over several state partitions (left-preserving joins
+    only; see :func:`salted`).
     """
     bound = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
     condition: Column = (
@@ -121,5 +138,5 @@ def time_bounded_join(
         return left.join(right, condition, how)
     if how not in SALTABLE_JOIN_TYPES:
         raise ValueError(f"salting would repeat unmatched right rows in a {how} join")
-    left_salted, right_salted, same_salt = salted(left, right, salt_buckets)
+    left_salted, right_salted, same_salt = salted(left, right, salt_buckets, left_key, right_key, crowded)
     return left_salted.join(right_salted, condition & same_salt, how).drop("_salt", "_salt_r")

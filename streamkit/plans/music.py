@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamkit.operators.joins import equi_join, prefixed, salted_equi_join, time_bounded_join
+from streamkit.operators.joins import crowded_keys, equi_join, prefixed, salted_equi_join, time_bounded_join
 from streamkit.plans.common import append_job, read_table, stream_table
 from streamkit.session import job_dir, scoped_conf
 from streamkit.sources.replay import BatchReplay
@@ -115,7 +115,7 @@ def stream_static_anti(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Salt buckets for stream-stream joins: players crowd into a few bands, so each
-# band's players are spread over this many state partitions (bands are copied).
+# band's players are spread over this many state partitions (the band is copied).
 SALT_BUCKETS = 8
 
 
@@ -123,10 +123,13 @@ SLICES = 2  # micro-batches of a backfill
 
 
 def _joined_feeds(
-    spark: SparkSession, tables_dir: str, name: str, join: Callable[[DataFrame, DataFrame], DataFrame], slices: int
+    spark: SparkSession, tables_dir: str, name: str, join: Callable[..., DataFrame], slices: int, find_crowded: bool = False
 ) -> DataFrame:
     """Stream both tables in order of arrival and ``join`` them; returns all joined rows.
 
+    With ``find_crowded`` the join is also given the bands with the most players.
+    They are found in the staged feed, which stays the same if the job is started again.
+
     Both feeds are cut at the same arrival hours, so neither runs ahead of the
     other and no row comes after a watermark that the other feed has set.
     """
@@ -135,10 +138,11 @@ def _joined_feeds(
     bands = read_table(spark, tables_dir, "bands").select("id", "name", "hometown", "year", "arrived_at", F.lit(False).alias("player"))
     hour = F.floor(F.unix_seconds("arrived_at") / 3600).cast("long")
     replay = BatchReplay(players.unionByName(bands, allowMissingColumns=True).withColumn("hour", hour), root, "hour", slices=slices)
+    crowded = [crowded_keys(spark.read.schema(replay.schema).parquet(replay.staging).where("player"), "band")] if find_crowded else []
 
     def result() -> DataFrame:
         sides = players_view(replay.stream().where("player"), with_arrival=True), bands_view(replay.stream().where("not player"), with_arrival=True)
-        return join(*sides).select(*PLAYER_COLUMNS + BAND_COLUMNS)
+        return join(*sides, *crowded).select(*PLAYER_COLUMNS + BAND_COLUMNS)
 
     with scoped_conf(spark, spark__sql__streaming__multipleWatermarkPolicy="max"):
         replay.run(lambda _: start_append(result(), f"{root}/out", f"{root}/checkpoint"))
@@ -168,10 +172,10 @@ def stream_stream_outer(
     """
     return _joined_feeds(
         spark, tables_dir, f"stream-stream-{how}",
-        lambda players, bands: time_bounded_join(
+        lambda players, bands, crowded=None: time_bounded_join(
             players.withWatermark("player_arrived_at", delay), bands.withWatermark("band_arrived_at", delay),
             "band", "band_id", "player_arrived_at", "band_arrived_at", bound_seconds, how,
-            salt_buckets=SALT_BUCKETS if how == "left" else None), slices)
+            salt_buckets=SALT_BUCKETS if how == "left" else None, crowded=crowded), slices, find_crowded=how == "left")
 
 
 def stream_stream_left(spark: SparkSession, tables_dir: str) -> DataFrame:

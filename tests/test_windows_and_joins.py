@@ -1,6 +1,7 @@
 """Windows, rankings and join cardinalities on rows built here."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,22 @@ def test_salted_join_equals_the_plain_join(spark):
         plain = sorted(map(tuple, equi_join(left, right, "band", "band_id", how).collect()), key=str)
         salted = sorted(map(tuple, salted_equi_join(left, right, "band", "band_id", how, buckets=4).collect()), key=str)
         assert salted == plain
+
+
+def test_only_crowded_bands_are_copied(spark):
+    from streamkit.operators.joins import crowded_keys, salted, time_bounded_join
+
+    bands_of_players = [1] * 30 + [2, 2, 99, None, None, None, None]
+    players = spark.createDataFrame(list(enumerate(bands_of_players)), "player_id long, band long").withColumn("at", F.lit(0).cast("timestamp"))
+    bands = spark.createDataFrame([(1,), (2,), (2,), (3,), (None,)], "band_id long").withColumn("seen", F.lit(60).cast("timestamp"))
+    crowded = crowded_keys(players, "band", 1)
+    assert crowded == [1]
+    spread, copied, _ = salted(players, bands, 4, "band", "band_id", crowded)
+    copies = Counter(r["band_id"] for r in copied.collect())
+    assert copies == {1: 4, 2: 2, 3: 1, None: 1}
+    salts = {band: {r["_salt"] for r in spread.where(F.col("band").eqNullSafe(band)).collect()} for band in (1, 2, None)}
+    assert len(salts[1]) > 1 and salts[2] == {0} and len(salts[None]) > 1
+    plain = players.join(bands, F.col("band") == F.col("band_id"), "left")
+    for keys in (crowded, []):
+        joined = time_bounded_join(players, bands, "band", "band_id", "at", "seen", 3600, "left", 4, keys)
+        assert Counter(map(tuple, joined.collect())) == Counter(map(tuple, plain.collect()))
